@@ -7,11 +7,13 @@ buckets to the UTC epoch whatever the zone.
 Jobs that write tables or streaming checkpoints put them under the folder the
 cluster names in ``spark.checkpoint.dir``; that folder must be shared storage
 (HDFS, S3, ...) visible to every executor.  ``work_dir`` reads it from the
-session and never falls back to a machine-local folder.
+session; only a single-machine ``local`` master, with no executor elsewhere,
+may fall back to a new temporary folder when the setting is unset.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -62,16 +64,23 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A single-machine ``local`` master
+    has no other machine to share with, so there, and only there, an unset
+    setting is filled with a new temporary folder.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            f"{CHECKPOINT_CONF} is not set: name a shared folder (HDFS, S3, ...) "
-            "for the job's tables and checkpoints"
-        )
-    spark.sparkContext.setCheckpointDir(root)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                f"{CHECKPOINT_CONF} is not set: name a shared folder (HDFS, S3, ...) "
+                "for the job's tables and checkpoints"
+            )
+        root = tempfile.mkdtemp(prefix="tickstream-")
+        spark.conf.set(CHECKPOINT_CONF, root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
