@@ -118,6 +118,23 @@ def read_table_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
     return read_stored(spark, path, spec).select(*spec.columns)
 
 
+def scan_range(spark: SparkSession, path: str, spec: TableSpec, start, end) -> DataFrame:
+    """Rows with ``start <= time < end``, reading only the dates in that range.
+
+    The date bounds are derived in Python and filter the partition column, so
+    Spark lists and reads only those folders; the time filter is pushed into
+    the Parquet scan as well.
+    """
+    time_col = F.col(spec.time_col)
+    rows = read_stored(spark, path, spec).where(
+        (F.col(schemas.DATE_PARTITION) >= F.lit(start.date()))
+        & (F.col(schemas.DATE_PARTITION) <= F.lit(end.date()))
+        & (time_col >= F.lit(start))
+        & (time_col < F.lit(end))
+    )
+    return rows.select(*spec.columns)
+
+
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Replaces the whole table with ``df`` (a rebuild), partitioned by date."""
     (
@@ -147,7 +164,14 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
             # columns becomes a dynamic partition-pruning filter on the scan.
             stored = stored.join(broadcast_if_small(touched), spec.partitions, "left_semi")
             merged = spec.with_partitions(spec.merge(stored.select(*spec.columns), batch.select(*spec.columns)))
-            merged.write.mode("overwrite").partitionBy(*spec.partitions).parquet(staged)
+            # Static mode replaces the whole staged folder and leaves Spark's
+            # _SUCCESS marker in it; dynamic mode would not write the marker.
+            (
+                merged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .partitionBy(*spec.partitions)
+                .parquet(staged)
+            )
             wrote_staging = True
         finally:
             batch.unpersist()
