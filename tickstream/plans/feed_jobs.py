@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickstream.functions.time import to_utc
 from tickstream.operators import checks, documents, envelope, quotes, reports, rollups, subscriptions
 from tickstream.plans import settings
-from tickstream.session import use_utc, work_dir
+from tickstream.session import checkpoint_root, use_utc, work_dir
 from tickstream.sources import store, tables
 
 
@@ -126,8 +126,14 @@ def split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buy paired with every sell at the same symbol and instant; unmatched sides alone."""
-    return quotes.pair_sides(quotes.split_sides(_trades(spark, data_dir)))
+    """Every buy paired with every sell at the same symbol and instant; unmatched sides alone.
+
+    The pairing reads the sides in three joins, so they are parsed once and
+    checkpointed to the shared folder first; the joins then read that copy.
+    """
+    checkpoint_root(spark)
+    sides = quotes.split_sides(_trades(spark, data_dir)).checkpoint(eager=True)
+    return quotes.pair_sides(sides)
 
 
 def quote_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,12 @@ def build_session(master: str | None = None, app_name: str = "tickstream", **con
     AQE re-plans joins and coalesces shuffle partitions at run time, and its
     skew handling splits hot partitions of sort-merge joins.  Stateful streams
     keep their state in RocksDB so that it can outgrow executor memory.
+
+    The topic's values are JSON that compresses about sevenfold in Parquet,
+    and parsing it is the dominant cost, so input splits are kept at 64 MB
+    (about half a gigabyte of JSON per task) and the per-file open cost at
+    1 MB, which lets a small file split by row group instead of being packed
+    into a couple of tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -37,6 +43,8 @@ def build_session(master: str | None = None, app_name: str = "tickstream", **con
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": "64m",
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -56,6 +56,19 @@ class TableSpec:
         self.partitions = partitions
         self.merge = merge
 
+    @property
+    def write_clustering(self) -> list:
+        """Columns that group rows into write tasks: one task per partition folder writes one file.
+
+        Rollups have at most symbols × buckets rows per folder.  Quotes also
+        split by symbol, since one symbol-hour holds at most one row per
+        millisecond.
+        """
+        cols = [F.col(c) for c in self.partitions]
+        if self.time_col == "time":
+            cols.append(F.col("symbol"))
+        return cols
+
     def with_partitions(self, df: DataFrame) -> DataFrame:
         """Adds the partition columns derived from the time column."""
         out = df.withColumn(schemas.DATE_PARTITION, utc_date(F.col(self.time_col)))
@@ -139,6 +152,7 @@ def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Replaces the whole table with ``df`` (a rebuild), partitioned by date."""
     (
         spec.with_partitions(df.select(*spec.columns))
+        .repartition(*spec.write_clustering)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*spec.partitions)
@@ -164,6 +178,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
             # columns becomes a dynamic partition-pruning filter on the scan.
             stored = stored.join(broadcast_if_small(touched), spec.partitions, "left_semi")
             merged = spec.with_partitions(spec.merge(stored.select(*spec.columns), batch.select(*spec.columns)))
+            merged = merged.repartition(*spec.write_clustering)
             # Static mode replaces the whole staged folder and leaves Spark's
             # _SUCCESS marker in it; dynamic mode would not write the marker.
             (
