@@ -7,7 +7,7 @@ import pytest
 from compare import duckdb_rows, same_rows
 from conftest import data_dirs
 from tickstream.plans import duckdb_sql as sql
-from tickstream.plans import feed_jobs, frame_jobs, store_jobs
+from tickstream.plans import feed_jobs, frame_jobs, service_jobs, store_jobs
 
 CASES = {
     "extract_trades": (feed_jobs.extract_trades, sql.EXTRACT_TRADES_SQL),
@@ -63,3 +63,28 @@ def test_job_matches_sql(spark, data_dir, name):
     got = [tuple(r) for r in job(spark, data_dir).collect()]
     ok, why = same_rows(got, duckdb_rows(data_dir, statement), rel=1e-6)
     assert ok, why
+
+
+SERVED = {
+    "served_hourly_totals": (service_jobs.served_hourly_totals, sql.SERVED_HOURLY_TOTALS_SQL),
+    "served_trade_count": (service_jobs.served_trade_count, sql.SERVED_TRADE_COUNT_SQL),
+    "served_top_symbols": (service_jobs.served_top_symbols, sql.SERVED_TOP_SYMBOLS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SERVED))
+def test_served_answers_match_sql(spark, sf001, name):
+    job, statement = SERVED[name]
+    got = [tuple(r) for r in job(spark, sf001).collect()]
+    ok, why = same_rows(got, duckdb_rows(sf001, statement), rel=1e-6)
+    assert ok, why
+
+
+def test_served_scan_reads_only_dates_in_range(spark, sf001):
+    from tickstream import schemas
+    from tickstream.session import work_dir
+
+    paths = service_jobs.ingest_into_store(spark, sf001, work_dir(spark, "served-plan"))
+    df = service_jobs.hourly_totals_served(spark, paths[schemas.HOUR_TABLE], "2026-03-10T23:30:30Z")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-10" in plan

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.joins import broadcast_if_small
 from tickstream.functions.time import floor_hour, floor_minute, hours, minutes, to_utc, ts_lit
 
-# The reference service ranks at most this many symbols, the length of its watchlist.
+# The service ranks at most this many symbols, the length of its default watchlist.
 TOP_CAP = 4
 
 

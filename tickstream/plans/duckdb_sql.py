@@ -422,3 +422,38 @@ UNION ALL
 SELECT 'currency_price_data', symbol, time, CAST(NULL AS BIGINT), CAST(NULL AS DOUBLE), buy_price, sell_price
 FROM quotes
 """
+
+# The stored tables after the topic is merged into them, then the service's questions over them.
+_SERVED = _ROLLUPS + f""",
+served_minute AS (
+    SELECT * FROM minute_rollup
+    UNION ALL
+    SELECT * FROM ({_STORED_MINUTE}) s
+    WHERE NOT EXISTS (SELECT 1 FROM minute_rollup m WHERE m.symbol = s.symbol AND m."timestamp" = s."timestamp")
+),
+served_hour AS (
+    SELECT * FROM hour_rollup
+    UNION ALL
+    SELECT * FROM ({_STORED_HOUR}) s
+    WHERE NOT EXISTS (SELECT 1 FROM hour_rollup h WHERE h.symbol = s.symbol AND h."timestamp" = s."timestamp")
+)"""
+
+SERVED_HOURLY_TOTALS_SQL = (
+    f'WITH {_SERVED} SELECT "timestamp" AS hour_start, CAST(sum(total_trades) AS BIGINT) AS total_trades, '
+    f"sum(trades_volume) AS trades_volume FROM served_hour WHERE {_hours_before(_H, 12)} GROUP BY \"timestamp\""
+)
+
+SERVED_TRADE_COUNT_SQL = f"""WITH {_SERVED}
+SELECT w.symbol, CAST(coalesce(sum(m.total_trades), 0) AS BIGINT) AS total_trades
+FROM {_DEFAULT_WATCHLIST} w
+LEFT JOIN served_minute m
+  ON m.symbol = w.symbol AND m."timestamp" >= {_M} - INTERVAL 90 MINUTE AND m."timestamp" <= {_M} - INTERVAL 1 MINUTE
+GROUP BY w.symbol
+"""
+
+SERVED_TOP_SYMBOLS_SQL = f"WITH {_SERVED}, served_since AS (" + f"""
+    SELECT symbol, sum(trades_volume) AS total_volume FROM served_minute
+    WHERE "timestamp" > {_M} - INTERVAL 1 HOUR GROUP BY symbol)""" + _ranked(
+    f"SELECT w.symbol, coalesce(s.total_volume, 0.0) AS total_volume FROM {_DEFAULT_WATCHLIST} w "
+    "LEFT JOIN served_since s USING (symbol)", 4
+)

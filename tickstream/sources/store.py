@@ -131,21 +131,19 @@ def read_table_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFram
     return read_stored(spark, path, spec).select(*spec.columns)
 
 
-def scan_range(spark: SparkSession, path: str, spec: TableSpec, start, end) -> DataFrame:
-    """Rows with ``start <= time < end``, reading only the dates in that range.
+def scan_range(spark: SparkSession, path: str, spec: TableSpec, start, end=None) -> DataFrame:
+    """Rows with ``start <= time < end`` (no upper bound when ``end`` is None), reading only those dates.
 
     The date bounds are derived in Python and filter the partition column, so
     Spark lists and reads only those folders; the time filter is pushed into
     the Parquet scan as well.
     """
     time_col = F.col(spec.time_col)
-    rows = read_stored(spark, path, spec).where(
-        (F.col(schemas.DATE_PARTITION) >= F.lit(start.date()))
-        & (F.col(schemas.DATE_PARTITION) <= F.lit(end.date()))
-        & (time_col >= F.lit(start))
-        & (time_col < F.lit(end))
-    )
-    return rows.select(*spec.columns)
+    date_col = F.col(schemas.DATE_PARTITION)
+    cond = (date_col >= F.lit(start.date())) & (time_col >= F.lit(start))
+    if end is not None:
+        cond = cond & (date_col <= F.lit(end.date())) & (time_col < F.lit(end))
+    return read_stored(spark, path, spec).where(cond).select(*spec.columns)
 
 
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
