@@ -20,6 +20,12 @@ TABLES = [
 ]
 
 
+def data_dirs(names=("sf0.01", "odd")) -> list[str]:
+    """The test-data folders present under TEST_DATA_DIR: whole tables, then the copy with odd rows."""
+    root = os.environ["TEST_DATA_DIR"]
+    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
+
+
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     """Runs ``sql`` with every table of ``data_dir`` registered as a view under its name."""
     con = duckdb.connect()

@@ -51,11 +51,6 @@ def tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
-def data_dirs(names=("sf0.01", "odd")):
-    root = os.environ["TEST_DATA_DIR"]
-    return [os.path.join(root, n) for n in names if os.path.isdir(os.path.join(root, n))]
-
-
 @pytest.fixture
 def scratch(spark) -> str:
     """A new folder under the session's checkpoint folder for one test."""

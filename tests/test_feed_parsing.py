@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute_force as bf
-from conftest import data_dirs
+from compare import data_dirs
 from tickstream.operators import envelope, frames, subscriptions
 from tickstream.sources import tables
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import duckdb_rows, same_rows
-from conftest import data_dirs
+from compare import data_dirs, duckdb_rows, same_rows
 from tickstream.plans import duckdb_sql as sql
 from tickstream.plans import feed_jobs, frame_jobs, service_jobs, store_jobs
 

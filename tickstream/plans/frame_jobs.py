@@ -16,7 +16,7 @@ def publish_envelopes(spark: SparkSession, frame_rows: DataFrame, topic_dir: str
     """Publishes valid frames as envelopes to a topic folder through the exactly-once file sink."""
     return (
         frames.frames_to_envelopes(frame_rows)
-        .writeStream.queryName("publish_envelopes")
+        .writeStream.queryName(f"publish_envelopes_{topic_dir.rstrip('/').rsplit('/', 2)[-2]}")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", topic_dir)

@@ -92,10 +92,12 @@ def start_quotes(
     return _start(trades, name, checkpoint, quote_writer(table_path, name), "append", trigger)
 
 
-def start_trades_table(trades: DataFrame, path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
+def start_trades_table(
+    trades: DataFrame, path: str, checkpoint: str, trigger: dict = AVAILABLE_NOW, name: str = "trades"
+) -> StreamingQuery:
     """Starts appending trade rows to a Parquet table through the exactly-once file sink."""
     return (
-        trades.writeStream.queryName("trades")
+        trades.writeStream.queryName(name)
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .option("path", path)
@@ -111,23 +113,28 @@ def start_ingest(
     checkpoints: dict[str, str],
     trigger: dict = AVAILABLE_NOW,
     lateness: str | None = None,
+    name_suffix: str = "",
 ) -> list[StreamingQuery]:
     """Starts the minute, hour and quote writers from one trades definition.
 
     ``tables`` and ``checkpoints`` are keyed by the stored table names; every
-    writer gets its own checkpoint.
+    writer gets its own checkpoint.  ``trades`` may be parsed from the topic
+    or read from a trades table kept by ``start_trades_table``, which parses
+    the topic once for all three writers.
     """
     from tickstream import schemas
 
     minute = start_rollup(
         trades, rollups.MINUTE, tables[schemas.MINUTE_TABLE], store.MINUTE_SPEC,
-        checkpoints[schemas.MINUTE_TABLE], "minute_rollup", trigger, lateness,
+        checkpoints[schemas.MINUTE_TABLE], f"minute_rollup{name_suffix}", trigger, lateness,
     )
     hour = start_rollup(
         trades, rollups.HOUR, tables[schemas.HOUR_TABLE], store.HOUR_SPEC,
-        checkpoints[schemas.HOUR_TABLE], "hour_rollup", trigger, lateness,
+        checkpoints[schemas.HOUR_TABLE], f"hour_rollup{name_suffix}", trigger, lateness,
+    )
+    quote = start_quotes(
+        trades, tables[schemas.QUOTE_TABLE], checkpoints[schemas.QUOTE_TABLE], f"quotes{name_suffix}", trigger
     )
-    quote = start_quotes(trades, tables[schemas.QUOTE_TABLE], checkpoints[schemas.QUOTE_TABLE], "quotes", trigger)
     return [minute, hour, quote]
 
 
