@@ -46,6 +46,39 @@ def rollup(trades: DataFrame, duration: str, lateness: str | None = None) -> Dat
     )
 
 
+def epoch_floor(ts: Column, seconds: int) -> Column:
+    """Start of the ``seconds``-long bucket holding ``ts``, aligned to the UTC epoch as ``window`` is."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * 1_000_000)))
+
+
+def rollups_by_grain(trades: DataFrame, grains_s: dict[str, int]) -> DataFrame:
+    """Several rollups from one pass over ``trades``, tagged by a ``grain`` column.
+
+    Each trade is given one bucket per grain and a single two-phase aggregate
+    groups by (grain, symbol, bucket), so the input is read and parsed once and
+    shuffled once.  Every grain is still computed from the trades themselves.
+    ``grains_s`` maps a grain name to its bucket length in seconds, e.g. {"minute": 60}.
+    """
+    valid = trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+    grains = F.array(
+        *[
+            F.struct(F.lit(name).alias("grain"), epoch_floor(F.col("timestamp"), secs).alias("bucket"))
+            for name, secs in grains_s.items()
+        ]
+    )
+    tagged = valid.select("symbol", notional(F.col("size"), F.col("price")).alias("notional"), F.inline(grains))
+    return tagged.groupBy("grain", "symbol", "bucket").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_trades"),
+        F.sum("notional").cast("double").alias("trades_volume"),
+    ).select("grain", "symbol", "total_trades", "trades_volume", F.col("bucket").alias("timestamp"))
+
+
+def grain(rollups: DataFrame, name: str) -> DataFrame:
+    """One grain of ``rollups_by_grain`` in the rollup columns."""
+    return rollups.where(F.col("grain") == name).select("symbol", "total_trades", "trades_volume", "timestamp")
+
+
 def minute_rollup(trades: DataFrame, lateness: str | None = None) -> DataFrame:
     return rollup(trades, MINUTE, lateness)
 

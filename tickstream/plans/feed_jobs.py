@@ -112,9 +112,14 @@ def true_trade_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute rollups summed per hour against hour rollups, for every (symbol, hour)."""
-    trades = _trades(spark, data_dir)
-    return checks.rollup_consistency(rollups.minute_rollup(trades), rollups.hour_rollup(trades))
+    """Minute rollups summed per hour against hour rollups, for every (symbol, hour).
+
+    Both grains come from one parse of the topic and one aggregate; each is
+    computed from the trades, so the check compares two independent sums.
+    """
+    both = rollups.rollups_by_grain(_trades(spark, data_dir), {"minute": 60, "hour": 3600})
+    both = both.persist(StorageLevel.MEMORY_AND_DISK)
+    return checks.rollup_consistency(rollups.grain(both, "minute"), rollups.grain(both, "hour"))
 
 
 # ---- quotes --------------------------------------------------------------------------------
