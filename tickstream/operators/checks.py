@@ -47,6 +47,27 @@ def rollup_consistency(minute_rollup: DataFrame, hour_rollup: DataFrame) -> Data
     )
 
 
+def rollup_consistency_by_grain(both: DataFrame) -> DataFrame:
+    """``rollup_consistency`` over the output of ``rollups.rollups_by_grain`` with grains 'minute' and 'hour'.
+
+    Minute rows are re-keyed to their hour and both grains summed side by
+    side in one aggregate, so there is no join: every (symbol, hour) present
+    in either grain gets one row, and a missing grain sums to zero.
+    """
+    is_minute = F.col("grain") == "minute"
+    is_hour = F.col("grain") == "hour"
+    summed = both.groupBy("symbol", floor_to_hour(F.col("timestamp")).alias("hour_start")).agg(
+        F.sum(F.when(is_minute, F.col("total_trades")).otherwise(F.lit(0))).cast("bigint").alias("minute_trades"),
+        F.sum(F.when(is_hour, F.col("total_trades")).otherwise(F.lit(0))).cast("bigint").alias("hour_trades"),
+        F.sum(F.when(is_minute, F.col("trades_volume")).otherwise(F.lit(0.0))).alias("minute_volume"),
+        F.sum(F.when(is_hour, F.col("trades_volume")).otherwise(F.lit(0.0))).alias("hour_volume"),
+    )
+    return summed.withColumn(
+        "consistent",
+        (F.col("minute_trades") == F.col("hour_trades")) & volumes_agree(F.col("minute_volume"), F.col("hour_volume")),
+    )
+
+
 def report_consistency(trades_rows: DataFrame, volume_rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Per-symbol reports summed per hour against the market totals, for hours in both ranges.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.functions.time import to_utc
@@ -118,8 +117,7 @@ def rollup_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     computed from the trades, so the check compares two independent sums.
     """
     both = rollups.rollups_by_grain(_trades(spark, data_dir), {"minute": 60, "hour": 3600})
-    both = both.persist(StorageLevel.MEMORY_AND_DISK)
-    return checks.rollup_consistency(rollups.grain(both, "minute"), rollups.grain(both, "hour"))
+    return checks.rollup_consistency_by_grain(both)
 
 
 # ---- quotes --------------------------------------------------------------------------------
@@ -250,12 +248,13 @@ def hourly_totals(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_O
 
 
 def _shared_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hour rollup, kept for the reports that read it more than once.
+    """The hour rollup, written once to the shared checkpoint folder for reports that read it twice.
 
-    It is bounded by symbols × hours, so caching it is cheap; a lost cached
-    block is recomputed from its lineage.
+    It is bounded by symbols × hours, so the copy is small; reading it back
+    costs far less than parsing the topic again, and it survives executor loss.
     """
-    return _hours(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(spark)
+    return _hours(spark, data_dir).checkpoint(eager=True)
 
 
 def report_documents(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
