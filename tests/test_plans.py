@@ -60,3 +60,10 @@ def test_subscriptions_are_broadcast(spark, tiny):
 def test_top_symbols_is_a_top_k(spark, tiny):
     plan = plan_of(feed_jobs.top_symbols_all(spark, tiny))
     assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize("job", JOBS + [feed_jobs.extract_true_trades, feed_jobs.split_sides], ids=lambda j: j.__name__)
+def test_each_record_is_parsed_at_most_once(spark, tiny, job):
+    # A filter pushed below the parsing projection would evaluate from_json a second time.
+    plan = plan_of(job(spark, tiny))
+    assert plan.count("from_json(") <= 1, plan

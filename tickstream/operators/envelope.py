@@ -38,17 +38,32 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     else they are NULL.  Records that are NULL, not UTF-8 or not a JSON object
     yield no row.
     """
-    text = utf8_text(F.col("value"))
-    parsed = records.select(*_position_cols(records), text.alias("_text")).withColumn(
-        "_m", from_json_flagged(F.col("_text"), schemas.ENVELOPE)
+    return _envelopes(records).select(*_position_cols(records), "tag", "channel", "action", "n_elements")
+
+
+def _envelopes(records: DataFrame, keep=None) -> DataFrame:
+    """Envelope fields of valid JSON-object records; ``keep`` narrows to those passing a test.
+
+    The record is parsed once in a projection; the validity test (and
+    ``keep``) sit inside a generator that yields the row or nothing, so no
+    filter is pushed below the parse to evaluate it a second time.
+    """
+    pos = _position_cols(records)
+    parsed = records.select(*pos, utf8_text(F.col("value")).alias("_text")).select(
+        *pos, "_text", from_json_flagged(F.col("_text"), schemas.ENVELOPE).alias("_m")
+    )
+    m = F.col("_m")
+    n = F.size(m["data"]["data"])
+    row = F.struct(
+        m["tag"].alias("tag"),
+        m["data"]["table"].alias("channel"),
+        m["data"]["action"].alias("action"),
+        F.when(n >= 0, n).alias("n_elements"),
     )
-    return parsed.where(is_json_object(F.col("_text"), F.col("_m"))).select(
-        *_position_cols(records),
-        F.col("_m.tag").alias("tag"),
-        F.col("_m.data.table").alias("channel"),
-        F.col("_m.data.action").alias("action"),
-        F.size(F.col("_m.data.data")).alias("n_elements"),
-    ).withColumn("n_elements", F.when(F.col("n_elements") >= 0, F.col("n_elements")))
+    cond = is_json_object(F.col("_text"), m)
+    if keep is not None:
+        cond = cond & keep(m["data"]["table"], m["data"]["action"])
+    return parsed.select(*pos, F.inline(F.when(cond, F.array(row))))
 
 
 def is_insert(channel: Column, action: Column, channels: Sequence[str] | None = None) -> Column:
@@ -64,8 +79,7 @@ def is_insert(channel: Column, action: Column, channels: Sequence[str] | None =
 
 def insert_messages(records: DataFrame) -> DataFrame:
     """Records that are inserts on any channel but instrument, with their element count."""
-    env = parse_envelopes(records)
-    return env.where(is_insert(F.col("channel"), F.col("action"))).select(
+    return _envelopes(records, keep=lambda channel, action: is_insert(channel, action)).select(
         *_position_cols(records), "tag", "channel", "n_elements"
     )
 
@@ -84,13 +98,21 @@ def extract_trades(
     come along for subscription checks.
     """
     msg = records.select(parse_strict(utf8_text(F.col("value")), schemas.ENVELOPE).alias("m"))
-    inserts = msg.where(is_insert(F.col("m.data.table"), F.col("m.data.action"), channels))
+    m = F.col("m")
+    # The insert test sits inside the generator rather than in a filter: a
+    # filter would be pushed below the projection and parse each record twice.
+    is_wanted = is_insert(m["data"]["table"], m["data"]["action"], channels)
     source = ["tag", "channel"] if keep_source else []
-    elements = inserts.select(
-        F.col("m.tag").alias("tag"),
-        F.col("m.data.table").alias("channel"),
-        F.explode(F.col("m.data.data")).alias("e"),
-    )
+    if keep_source:
+        # Tag and channel travel inside the generated rows, so filters inferred
+        # on them by a later join stay above the parse as well.
+        tagged = F.transform(
+            m["data"]["data"],
+            lambda e: F.struct(m["tag"].alias("tag"), m["data"]["table"].alias("channel"), e.alias("e")),
+        )
+        elements = msg.select(F.inline(F.when(is_wanted, tagged)))
+    else:
+        elements = msg.select(F.explode(F.when(is_wanted, m["data"]["data"])).alias("e"))
     return elements.where(F.col("e.size").isNotNull() & F.col("e.price").isNotNull()).select(
         *source,
         F.col("e.symbol").alias("symbol"),
