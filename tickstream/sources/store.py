@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream import schemas
-from tickstream.functions.joins import broadcast_if_small
+from tickstream.functions.joins import BROADCAST_ROW_LIMIT
 from tickstream.functions.time import utc_date
 from tickstream.operators.quotes import merge_quotes
 
@@ -169,12 +169,16 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
         batch = spec.with_partitions(updates.select(*spec.columns)).persist()
         try:
             touched = batch.select(*spec.partitions).distinct()
-            if touched.isEmpty():
+            n_touched = touched.count()
+            if n_touched == 0:
                 return
             stored = read_stored(spark, path, spec)
             # Only the touched partitions are read: the semi-join on partition
             # columns becomes a dynamic partition-pruning filter on the scan.
-            stored = stored.join(broadcast_if_small(touched), spec.partitions, "left_semi")
+            # Their count, just measured, bounds the broadcast side.
+            if n_touched <= BROADCAST_ROW_LIMIT:
+                touched = F.broadcast(touched)
+            stored = stored.join(touched, spec.partitions, "left_semi")
             merged = spec.with_partitions(spec.merge(stored.select(*spec.columns), batch.select(*spec.columns)))
             merged = merged.repartition(*spec.write_clustering)
             # Static mode replaces the whole staged folder and leaves Spark's
