@@ -8,6 +8,7 @@ from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from compare import data_dirs
@@ -167,3 +168,19 @@ def test_timestamps_are_utc_instants(spark):
     )
     expected = sorted((bf._instant(t) for t in texts), key=lambda t: (t is None, t))
     assert [g.replace(tzinfo=None) if g else None for g in got] == expected
+
+
+def test_merge_feeds_tags_each_connection_and_keeps_duplicates(spark):
+    from datetime import datetime
+
+    # Made-up frames from two connections; the second connection repeats a frame.
+    at = datetime(2024, 5, 24, 12)
+    btc = spark.createDataFrame([(at, '{"table":"trade"}')], "received_at timestamp, frame string")
+    eth = spark.createDataFrame([(at, "pong"), (at, "[]"), (at, "[]")], "received_at timestamp, frame string")
+    merged = frames.merge_feeds([("btc", btc), ("eth", eth)])
+    assert sorted((r.tag, r.frame) for r in merged.collect()) == [
+        ("btc", '{"table":"trade"}'), ("eth", "[]"), ("eth", "[]"), ("eth", "pong"),
+    ]
+    published = sorted((r.tag, r.value) for r in frames.frames_to_envelopes(merged.withColumn("frame_id", F.lit(1))).collect())
+    assert published == [("btc", '{"tag":"btc","data":{"table":"trade"}}'), ("eth", '{"tag":"eth","data":[]}'),
+                         ("eth", '{"tag":"eth","data":[]}')]

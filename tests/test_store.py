@@ -132,3 +132,12 @@ def test_range_scan_prunes_partitions(spark, scratch):
     assert {r.symbol for r in scan.collect()} == {"XBTUSD", "ETHUSD"}
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_create_if_absent_makes_an_empty_readable_table(spark, scratch):
+    path = f"{scratch}/quotes"
+    assert store.create_if_absent(spark, path, store.QUOTE_SPEC)
+    assert not store.create_if_absent(spark, path, store.QUOTE_SPEC)
+    assert store.read_table_rows(spark, path, store.QUOTE_SPEC).count() == 0
+    store.upsert(spark, path, quote_df(spark, [("XBTUSD", "2024-05-24 12:58:00", 1.0, None)]), store.QUOTE_SPEC, "a")
+    assert rows_of(spark, path, store.QUOTE_SPEC) == {("XBTUSD", ts("2024-05-24 12:58:00"), 1.0, None)}

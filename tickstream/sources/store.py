@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickstream import schemas
 from tickstream.functions.joins import BROADCAST_ROW_LIMIT
@@ -69,6 +70,13 @@ class TableSpec:
             cols.append(F.col("symbol"))
         return cols
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        """The table's columns followed by its partition columns, as read back."""
+        base = schemas.QUOTE if self.time_col == "time" else schemas.ROLLUP
+        parts = {schemas.DATE_PARTITION: T.DateType(), "event_hour": T.IntegerType()}
+        return T.StructType(base.fields + [T.StructField(p, parts[p]) for p in self.partitions])
+
     def with_partitions(self, df: DataFrame) -> DataFrame:
         """Adds the partition columns derived from the time column."""
         out = df.withColumn(schemas.DATE_PARTITION, utc_date(F.col(self.time_col)))
@@ -119,11 +127,13 @@ def _remove_own(spark: SparkSession, path: str) -> None:
 
 
 def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The table's rows with its partition columns; empty if the table does not exist yet."""
+    """The table's rows with its partition columns, read with the table's own schema.
+
+    Empty if the table does not exist yet.
+    """
     if not path_exists(spark, path):
-        empty = spark.createDataFrame([], schemas.QUOTE if spec is QUOTE_SPEC else schemas.ROLLUP)
-        return spec.with_partitions(empty)
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], spec.stored_schema)
+    return spark.read.schema(spec.stored_schema).parquet(path)
 
 
 def read_table_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -146,6 +156,19 @@ def scan_range(spark: SparkSession, path: str, spec: TableSpec, start, end=None)
     return read_stored(spark, path, spec).where(cond).select(*spec.columns)
 
 
+def create_if_absent(spark: SparkSession, path: str, spec: TableSpec) -> bool:
+    """Creates an empty table with the spec's schema and partitioning unless one exists.
+
+    Returns True when it created the table.  Readers can then scan the table
+    before the first batch lands.
+    """
+    if path_exists(spark, path):
+        return False
+    empty = spark.createDataFrame([], spec.stored_schema)
+    empty.write.mode("errorifexists").partitionBy(*spec.partitions).parquet(path)
+    return True
+
+
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Replaces the whole table with ``df`` (a rebuild), partitioned by date."""
     (
@@ -193,7 +216,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
         finally:
             batch.unpersist()
     (
-        spark.read.parquet(staged)
+        spark.read.schema(spec.stored_schema).parquet(staged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*spec.partitions)

@@ -124,6 +124,10 @@ def start_ingest(
     """
     from tickstream import schemas
 
+    spark = trades.sparkSession
+    for name, spec in ((schemas.MINUTE_TABLE, store.MINUTE_SPEC), (schemas.HOUR_TABLE, store.HOUR_SPEC),
+                       (schemas.QUOTE_TABLE, store.QUOTE_SPEC)):
+        store.create_if_absent(spark, tables[name], spec)
     minute = start_rollup(
         trades, rollups.MINUTE, tables[schemas.MINUTE_TABLE], store.MINUTE_SPEC,
         checkpoints[schemas.MINUTE_TABLE], f"minute_rollup{name_suffix}", trigger, lateness,
