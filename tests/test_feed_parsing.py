@@ -184,3 +184,24 @@ def test_merge_feeds_tags_each_connection_and_keeps_duplicates(spark):
     published = sorted((r.tag, r.value) for r in frames.frames_to_envelopes(merged.withColumn("frame_id", F.lit(1))).collect())
     assert published == [("btc", '{"tag":"btc","data":{"table":"trade"}}'), ("eth", '{"tag":"eth","data":[]}'),
                          ("eth", '{"tag":"eth","data":[]}')]
+
+
+ODD_RECORDS = [
+    # Made-up records: a non-object element among objects, text after the object, and neighbours.
+    '{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"X","size":1,"price":2.0},7,null,{"symbol":"Y","size":2,"price":3.0}]}}',
+    '{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"Z","size":1,"price":2.0}]}} trailing',
+    '{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"W","size":1,"price":2.0}]}}   \n',
+    '{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"V","size":1.5,"price":2.0},"x"]}}',
+    '{"tag":"a","data":{"table":"orderBookL2_25","action":"insert","data":"not an array"}}',
+    '[{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"U","size":1,"price":2.0}]}}]',
+]
+
+
+def test_odd_records_follow_the_rules(spark):
+    rows = [(0, i, v.encode()) for i, v in enumerate(ODD_RECORDS)] + [(0, 99, None)]
+    df = spark.createDataFrame(rows, "kafka_partition int, record_offset long, value binary")
+    values = [v for _, _, v in rows]
+    assert _counter(envelope.extract_trades(df).collect()) == _counter(bf.trades(values))
+    assert Counter(tuple(r) for r in envelope.feed_rejects(df).collect()) == Counter(bf.feed_rejects(rows))
+    expected_env = Counter((p, o) + e for p, o, v in rows if (e := bf.envelope(v)) is not None)
+    assert Counter(tuple(r) for r in envelope.parse_envelopes(df).collect()) == expected_env

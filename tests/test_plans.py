@@ -64,6 +64,6 @@ def test_top_symbols_is_a_top_k(spark, tiny):
 
 @pytest.mark.parametrize("job", JOBS + [feed_jobs.extract_true_trades, feed_jobs.split_sides], ids=lambda j: j.__name__)
 def test_each_record_is_parsed_at_most_once(spark, tiny, job):
-    # A filter pushed below the parsing projection would evaluate from_json a second time.
+    # A filter pushed below the parsing projection would evaluate the envelope parse a second time.
     plan = plan_of(job(spark, tiny))
-    assert plan.count("from_json(") <= 1, plan
+    assert plan.count("from_json(StructField(tag,") <= 1, plan

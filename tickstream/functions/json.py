@@ -51,6 +51,17 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
+def ends_as_object(text: Column) -> Column:
+    """True when the text's last character other than JSON white space is '}'.
+
+    The JSON reader stops after the first value, so text after an object would
+    go unnoticed.  Only the last 64 characters are examined unless they are all
+    white space, which keeps the test far cheaper than scanning every record.
+    """
+    tail = F.rtrim(F.substring(text, -64, 64), F.lit(JSON_SPACE))
+    return F.when(F.length(tail) > 0, tail.endswith("}")).otherwise(text.rlike(r"\}[ \t\n\r]*$"))
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` is one JSON object.
 
@@ -60,6 +71,7 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """
     return (
         F.when(parsed.isNull(), F.lit(False))
+        .when(~ends_as_object(text), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))
         .otherwise(F.try_parse_json(text).isNotNull() & text.rlike(_OBJECT_START))
     )

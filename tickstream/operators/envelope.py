@@ -14,9 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickstream import schemas
-from tickstream.functions.json import from_json_flagged, is_json_object, parse_strict, utf8_text
+from tickstream.functions.json import CORRUPT, ends_as_object, from_json_flagged, is_json_object, parse_strict, utf8_text
 from tickstream.functions.time import parse_iso_instant
 
 INSTRUMENT = "instrument"
@@ -30,6 +31,25 @@ def _position_cols(records: DataFrame) -> list[str]:
     return [c for c in POSITION if c in records.columns]
 
 
+# The element array with each element kept as its raw JSON text.
+_RAW_ELEMENTS = T.StructType(
+    [T.StructField("data", T.StructType([T.StructField("data", T.ArrayType(T.StringType()))]))]
+)
+
+
+def element_array(text: Column, parsed: Column) -> Column:
+    """The record's element array, one struct per element (NULL for a non-object element).
+
+    Spark's reader drops the whole array when one element is not an object;
+    such a record is flagged, and only then are its elements read one by one,
+    so the other elements still count.  ``parsed`` is from ``from_json_flagged``.
+    """
+    one_by_one = F.transform(
+        parse_strict(text, _RAW_ELEMENTS)["data"]["data"], lambda raw: parse_strict(raw, schemas.ELEMENT)
+    )
+    return F.coalesce(parsed["data"]["data"], F.when(parsed[CORRUPT].isNotNull(), one_by_one))
+
+
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """One row per record that is valid UTF-8 and one JSON object.
 
@@ -53,7 +73,7 @@ def _envelopes(records: DataFrame, keep=None) -> DataFrame:
         *pos, "_text", from_json_flagged(F.col("_text"), schemas.ENVELOPE).alias("_m")
     )
     m = F.col("_m")
-    n = F.size(m["data"]["data"])
+    n = F.size(element_array(F.col("_text"), m))
     row = F.struct(
         m["tag"].alias("tag"),
         m["data"]["table"].alias("channel"),
@@ -97,22 +117,26 @@ def extract_trades(
     deduplicated.  With ``keep_source`` the record's ``tag`` and ``channel``
     come along for subscription checks.
     """
-    msg = records.select(parse_strict(utf8_text(F.col("value")), schemas.ENVELOPE).alias("m"))
+    msg = records.select(utf8_text(F.col("value")).alias("_text")).select(
+        "_text", from_json_flagged(F.col("_text"), schemas.ENVELOPE).alias("m")
+    )
     m = F.col("m")
+    text = F.col("_text")
+    element_col = element_array(text, m)
     # The insert test sits inside the generator rather than in a filter: a
     # filter would be pushed below the projection and parse each record twice.
-    is_wanted = is_insert(m["data"]["table"], m["data"]["action"], channels)
+    is_wanted = is_insert(m["data"]["table"], m["data"]["action"], channels) & ends_as_object(text)
     source = ["tag", "channel"] if keep_source else []
     if keep_source:
         # Tag and channel travel inside the generated rows, so filters inferred
         # on them by a later join stay above the parse as well.
         tagged = F.transform(
-            m["data"]["data"],
+            element_col,
             lambda e: F.struct(m["tag"].alias("tag"), m["data"]["table"].alias("channel"), e.alias("e")),
         )
         elements = msg.select(F.inline(F.when(is_wanted, tagged)))
     else:
-        elements = msg.select(F.explode(F.when(is_wanted, m["data"]["data"])).alias("e"))
+        elements = msg.select(F.explode(F.when(is_wanted, element_col)).alias("e"))
     return elements.where(F.col("e.size").isNotNull() & F.col("e.price").isNotNull()).select(
         *source,
         F.col("e.symbol").alias("symbol"),
@@ -148,7 +172,7 @@ def feed_rejects(records: DataFrame) -> DataFrame:
         "_m", from_json_flagged(F.col("_text"), schemas.ENVELOPE)
     )
     m = F.col("_m")
-    table, action, elements = m["data"]["table"], m["data"]["action"], m["data"]["data"]
+    table, action, elements = m["data"]["table"], m["data"]["action"], element_array(F.col("_text"), m)
     record_reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~is_json_object(F.col("_text"), m), F.lit("not_json"))
