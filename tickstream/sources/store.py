@@ -57,18 +57,14 @@ class TableSpec:
         self.partitions = partitions
         self.merge = merge
 
-    @property
-    def write_clustering(self) -> list:
-        """Columns that group rows into write tasks: one task per partition folder writes one file.
+    def clustered(self, df: DataFrame) -> DataFrame:
+        """Groups rows by partition folder for writing, with sizes balanced by AQE.
 
-        Rollups have at most symbols × buckets rows per folder.  Quotes also
-        split by symbol, since one symbol-hour holds at most one row per
-        millisecond.
+        The rebalance hint keeps a folder's rows together, so each folder gets
+        few files, while AQE splits a folder that is too large for one task and
+        merges small ones; a hot hour of quotes does not land in one task.
         """
-        cols = [F.col(c) for c in self.partitions]
-        if self.time_col == "time":
-            cols.append(F.col("symbol"))
-        return cols
+        return df.hint("rebalance", *self.partitions)
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -172,8 +168,7 @@ def create_if_absent(spark: SparkSession, path: str, spec: TableSpec) -> bool:
 def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Replaces the whole table with ``df`` (a rebuild), partitioned by date."""
     (
-        spec.with_partitions(df.select(*spec.columns))
-        .repartition(*spec.write_clustering)
+        spec.clustered(spec.with_partitions(df.select(*spec.columns)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*spec.partitions)
@@ -203,7 +198,7 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
                 touched = F.broadcast(touched)
             stored = stored.join(touched, spec.partitions, "left_semi")
             merged = spec.with_partitions(spec.merge(stored.select(*spec.columns), batch.select(*spec.columns)))
-            merged = merged.repartition(*spec.write_clustering)
+            merged = spec.clustered(merged)
             # Static mode replaces the whole staged folder and leaves Spark's
             # _SUCCESS marker in it; dynamic mode would not write the marker.
             (
