@@ -194,6 +194,10 @@ ODD_RECORDS = [
     '{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"V","size":1.5,"price":2.0},"x"]}}',
     '{"tag":"a","data":{"table":"orderBookL2_25","action":"insert","data":"not an array"}}',
     '[{"tag":"a","data":{"table":"trade","action":"insert","data":[{"symbol":"U","size":1,"price":2.0}]}}]',
+    '{"tag":7,"data":{"table":"trade","action":"insert","data":[{"symbol":12,"side":true,"size":1,"price":2.0}]}}',
+    '{"tag":"b","data":{"table":5,"action":"insert","data":[{"symbol":"T","size":1,"price":2.0}]}}',
+    '{"tag":"b","data":{"table":"trade","action":["insert"],"data":[{"symbol":"S","size":1,"price":2.0}]}}',
+    '{"tag":"b","data":{"table":"trade","action":"insert","data":[{"symbol":{"x":1},"side":"Sell","size":1,"price":2.0,"timestamp":1716555480}]}}',
 ]
 
 

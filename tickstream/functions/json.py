@@ -51,6 +51,11 @@ def parse_strict(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
 
+def json_string(value: Column) -> Column:
+    """The text of a VARIANT that holds a JSON string; NULL for any other JSON type or NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+
+
 def ends_as_object(text: Column) -> Column:
     """True when the text's last character other than JSON white space is '}'.
 

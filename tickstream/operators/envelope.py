@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickstream import schemas
-from tickstream.functions.json import CORRUPT, ends_as_object, from_json_flagged, is_json_object, parse_strict, utf8_text
+from tickstream.functions.json import (
+    CORRUPT,
+    ends_as_object,
+    from_json_flagged,
+    is_json_object,
+    json_string,
+    parse_strict,
+    utf8_text,
+)
 from tickstream.functions.time import parse_iso_instant
 
 INSTRUMENT = "instrument"
@@ -74,15 +82,16 @@ def _envelopes(records: DataFrame, keep=None) -> DataFrame:
     )
     m = F.col("_m")
     n = F.size(element_array(F.col("_text"), m))
+    table, action = json_string(m["data"]["table"]), json_string(m["data"]["action"])
     row = F.struct(
-        m["tag"].alias("tag"),
-        m["data"]["table"].alias("channel"),
-        m["data"]["action"].alias("action"),
+        json_string(m["tag"]).alias("tag"),
+        table.alias("channel"),
+        action.alias("action"),
         F.when(n >= 0, n).alias("n_elements"),
     )
     cond = is_json_object(F.col("_text"), m)
     if keep is not None:
-        cond = cond & keep(m["data"]["table"], m["data"]["action"])
+        cond = cond & keep(table, action)
     return parsed.select(*pos, F.inline(F.when(cond, F.array(row))))
 
 
@@ -125,23 +134,24 @@ def extract_trades(
     element_col = element_array(text, m)
     # The insert test sits inside the generator rather than in a filter: a
     # filter would be pushed below the projection and parse each record twice.
-    is_wanted = is_insert(m["data"]["table"], m["data"]["action"], channels) & ends_as_object(text)
+    table = json_string(m["data"]["table"])
+    is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & ends_as_object(text)
     source = ["tag", "channel"] if keep_source else []
     if keep_source:
         # Tag and channel travel inside the generated rows, so filters inferred
         # on them by a later join stay above the parse as well.
         tagged = F.transform(
             element_col,
-            lambda e: F.struct(m["tag"].alias("tag"), m["data"]["table"].alias("channel"), e.alias("e")),
+            lambda e: F.struct(json_string(m["tag"]).alias("tag"), table.alias("channel"), e.alias("e")),
         )
         elements = msg.select(F.inline(F.when(is_wanted, tagged)))
     else:
         elements = msg.select(F.explode(F.when(is_wanted, element_col)).alias("e"))
     return elements.where(F.col("e.size").isNotNull() & F.col("e.price").isNotNull()).select(
         *source,
-        F.col("e.symbol").alias("symbol"),
+        json_string(F.col("e.symbol")).alias("symbol"),
         F.col("e.id").alias("id"),
-        F.col("e.side").alias("side"),
+        json_string(F.col("e.side")).alias("side"),
         F.col("e.size").alias("size"),
         F.col("e.price").alias("price"),
         parse_iso_instant(F.col("e.timestamp")).alias("timestamp"),
@@ -172,7 +182,8 @@ def feed_rejects(records: DataFrame) -> DataFrame:
         "_m", from_json_flagged(F.col("_text"), schemas.ENVELOPE)
     )
     m = F.col("_m")
-    table, action, elements = m["data"]["table"], m["data"]["action"], element_array(F.col("_text"), m)
+    table, action = json_string(m["data"]["table"]), json_string(m["data"]["action"])
+    elements = element_array(F.col("_text"), m)
     record_reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~is_json_object(F.col("_text"), m), F.lit("not_json"))

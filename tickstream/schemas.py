@@ -30,13 +30,15 @@ SOCKET_FRAME = T.StructType(
     ]
 )
 
-# One element of a channel's data array.  The timestamp is read as text and
+# One element of a channel's data array.  Text fields are read as VARIANT so
+# that only JSON strings become text (a number in place of a symbol is NULL,
+# not "12"); see functions.json.json_string.  The timestamp is read as text and
 # parsed with a strict ISO-8601 rule afterwards (see functions.time).
 ELEMENT = T.StructType(
     [
-        T.StructField("symbol", T.StringType()),
+        T.StructField("symbol", T.VariantType()),
         T.StructField("id", T.LongType()),
-        T.StructField("side", T.StringType()),
+        T.StructField("side", T.VariantType()),
         T.StructField("size", T.LongType()),
         T.StructField("price", T.DoubleType()),
         T.StructField("timestamp", T.StringType()),
@@ -46,13 +48,13 @@ ELEMENT = T.StructType(
 # The fixed envelope every record is parsed with: {"tag", "data": {table, action, data[]}}.
 ENVELOPE = T.StructType(
     [
-        T.StructField("tag", T.StringType()),
+        T.StructField("tag", T.VariantType()),
         T.StructField(
             "data",
             T.StructType(
                 [
-                    T.StructField("table", T.StringType()),
-                    T.StructField("action", T.StringType()),
+                    T.StructField("table", T.VariantType()),
+                    T.StructField("action", T.VariantType()),
                     T.StructField("data", T.ArrayType(ELEMENT)),
                 ]
             ),
