@@ -45,17 +45,21 @@ _RAW_ELEMENTS = T.StructType(
 )
 
 
-def element_array(text: Column, parsed: Column) -> Column:
+def element_array(text: Column, parsed: Column, retry: Column | None = None) -> Column:
     """The record's element array, one struct per element (NULL for a non-object element).
 
-    Spark's reader drops the whole array when one element is not an object;
-    such a record is flagged, and only then are its elements read one by one,
-    so the other elements still count.  ``parsed`` is from ``from_json_flagged``.
+    Spark's reader drops the whole array when one element is not an object.
+    A record whose array came back NULL is read again element by element when
+    ``retry`` holds for it, so the other elements still count; by default that
+    is when ``from_json_flagged`` flagged the record.  ``coalesce`` evaluates
+    the second reading only for those records.
     """
     one_by_one = F.transform(
         parse_strict(text, _RAW_ELEMENTS)["data"]["data"], lambda raw: parse_strict(raw, schemas.ELEMENT)
     )
-    return F.coalesce(parsed["data"]["data"], F.when(parsed[CORRUPT].isNotNull(), one_by_one))
+    if retry is None:
+        retry = parsed[CORRUPT].isNotNull()
+    return F.coalesce(parsed["data"]["data"], F.when(retry, one_by_one))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
@@ -127,15 +131,16 @@ def extract_trades(
     come along for subscription checks.
     """
     msg = records.select(utf8_text(F.col("value")).alias("_text")).select(
-        "_text", from_json_flagged(F.col("_text"), schemas.ENVELOPE).alias("m")
+        "_text", parse_strict(F.col("_text"), schemas.ENVELOPE).alias("m")
     )
     m = F.col("m")
     text = F.col("_text")
-    element_col = element_array(text, m)
     # The insert test sits inside the generator rather than in a filter: a
     # filter would be pushed below the projection and parse each record twice.
     table = json_string(m["data"]["table"])
     is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & ends_as_object(text)
+    # Only an insert whose element array came back NULL is read again.
+    element_col = element_array(text, m, retry=is_wanted)
     source = ["tag", "channel"] if keep_source else []
     if keep_source:
         # Tag and channel travel inside the generated rows, so filters inferred
