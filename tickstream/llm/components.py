@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstream.llm.steps import write_step
 from tickstream.session import work_dir
 
 
@@ -26,8 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before, step = None, 0
     while True:
-        edges.write.parquet(f"{root}/{step}")
-        edges = spark.read.parquet(f"{root}/{step}")
+        edges = write_step(edges, f"{root}/{step}")
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == before or not state[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

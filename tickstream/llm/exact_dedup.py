@@ -27,6 +27,9 @@ from tickstream.session import work_dir
 
 FAN_IN = 16
 _KEY = ["digest", "n_bytes", "check"]
+_ROWS = pa.schema(
+    [("slot", pa.int32()), ("digest", pa.binary()), *((name, pa.int64()) for name in ("n_bytes", "check", "keep_id", "keep_row", "group_size"))]
+)
 _RUN = "slot int, digest binary, n_bytes long, check long, keep_id long, keep_row long, group_size long"
 
 
@@ -34,7 +37,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the first row of each key of a sorted partition and adds up the group sizes."""
     held: pa.Table | None = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
+        rows = pa.Table.from_batches([batch]).cast(_ROWS)
         rows = pa.concat_tables([held, rows]).combine_chunks() if held is not None else rows
         if not rows.num_rows:
             continue

@@ -2,8 +2,8 @@
 
 Two documents link when the Jaccard similarity of their n-gram sets reaches the
 threshold.  Sorted by one common order, two such sets share an n-gram among the
-first few of each, their prefixes.  The order puts n-grams that are frequent in
-the corpus last; their counts come from all documents, in a table of fixed size.
+first few of each, their prefixes.  The order puts rare n-grams first, so few documents
+meet by chance; counts come from all documents, in tables of fixed size.
 
 1. Documents with the same prefix and set size form a group.
 2. Each prefix n-gram of several groups sends them to a cluster, named by its
@@ -29,41 +29,59 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import words
 from tickstream.llm.components import connected_components
+from tickstream.llm.steps import write_step
 from tickstream.session import work_dir
 
 WORDS = 5
 PERCENT = 80
-BLOCK = 512
+BLOCK = 2048
 COUNTERS = 1 << 19
 _COUNT_PARTS = 16
 
 
-def _sets(batch_text: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """N-gram sets of a column of texts: first row, sorted distinct hashes of all rows, and their bounds."""
+def _sets(batch_text: pa.Array, size: int, counters: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """N-gram sets of a column of texts: first row, sorted distinct hashes of all rows, their ranks and their bounds.
+
+    The rank of an n-gram is low if it is rare: first by how far its own counter
+    lies above the mean, then by the counter of its rarest word.
+    """
     for first, _, data, offsets in words.text_slices(batch_text):
         w = words.split_words(data, offsets, words.SPACED, lower=True)
         at, grams = words.hash_windows(w, size)
         count = np.diff(w.first)
         short = np.flatnonzero((count > 0) & (count < size))
+        ranks = np.zeros(len(at) + len(short), np.int32)
+        if counters is not None:
+            of_word = counters[1][_counter(w.hash)]
+            for i in range(size):
+                ranks[: len(at)] = np.minimum(ranks[: len(at)] if i else 255, of_word[at + i])
         rows = np.concatenate((w.row[at], short))
         grams = np.concatenate((grams, words.hash_whole(w, short)))
         order = np.lexsort((grams, rows))
-        rows, grams = rows[order], grams[order]
+        rows, grams, ranks = rows[order], grams[order], ranks[order]
         new = np.ones(len(rows), bool)
         new[1:] = (rows[1:] != rows[:-1]) | (grams[1:] != grams[:-1])
-        rows, grams = rows[new], grams[new]
-        yield first, grams, np.searchsorted(rows, np.arange(len(offsets)))
+        rows, grams, ranks = rows[new], grams[new], ranks[new]
+        if counters is not None:
+            ranks += 256 * counters[0][_counter(grams)].astype(np.int32)
+        yield first, grams, ranks, np.searchsorted(rows, np.arange(len(offsets)))
+
+
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
-def _gram_classes(docs: DataFrame, size: int) -> np.ndarray:
-    """How far each n-gram's counter lies above the mean, in powers of two: 0 for all but frequent n-grams."""
+def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
+    """Counters of all n-grams and of all words, as powers of two; n-grams relative to the mean counter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros((2, COUNTERS), np.int64)
         for batch in batches:
-            for _, grams, _ in _sets(batch.column(0), size):
-                total += np.bincount((grams & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        parts = [x.astype("<i8").tobytes() for x in np.split(total, _COUNT_PARTS)]
+            for _, _, data, offsets in words.text_slices(batch.column(0)):
+                w = words.split_words(data, offsets, words.SPACED, lower=True)
+                for i, hashes in enumerate((words.hash_windows(w, size)[1], w.hash)):
+                    total[i] += np.bincount(_counter(hashes), minlength=COUNTERS)
+        parts = [x.astype("<i8").tobytes() for x in np.split(total.ravel(), _COUNT_PARTS)]
         yield pa.record_batch([pa.array(range(_COUNT_PARTS), pa.int32()), pa.array(parts, pa.binary())], names=["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +92,11 @@ def _gram_classes(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], names=["part", "counts"])
 
     schema = "part int, counts binary"
-    counts = np.zeros(COUNTERS, np.int64)
-    width = COUNTERS // _COUNT_PARTS
+    counts = np.zeros((_COUNT_PARTS, 2 * COUNTERS // _COUNT_PARTS), np.int64)
     for part, blob in docs.select("text").mapInArrow(count, schema).repartition(_COUNT_PARTS, "part").mapInArrow(add, schema).collect():
-        counts[part * width : (part + 1) * width] = np.frombuffer(blob, "<i8")
-    return np.maximum(0, np.log2(np.maximum(counts, 1) / (counts.mean() + 20))).astype(np.uint8)
+        counts[part] = np.frombuffer(blob, "<i8")
+    grams, of_words = np.maximum(counts.reshape(2, COUNTERS), 1)
+    return np.stack((np.maximum(0, np.log2(grams / (grams.mean() + 20))), np.log2(of_words))).astype(np.uint8)
 
 
 def _overlap(n: int, m: int, percent: int) -> int:
@@ -144,14 +162,13 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
     spark = docs.sparkSession
     root = work_dir(spark, "jaccard_join")
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
-    classes_of = spark.sparkContext.broadcast(_gram_classes(texts, n_words))
+    counters = spark.sparkContext.broadcast(_frequencies(texts, n_words))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for first, grams, bounds in _sets(batch.column(2), n_words):
+            for first, grams, ranks, bounds in _sets(batch.column(2), n_words, counters.value):
                 rows = len(bounds) - 1
-                ranks = classes_of.value[(grams & np.uint64(COUNTERS - 1)).astype(np.int64)]
                 row = np.repeat(np.arange(rows), np.diff(bounds))
                 ordered = grams[np.lexsort((grams, ranks, row))]
                 size = np.diff(bounds)
@@ -172,17 +189,17 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
                 )
 
     hashed = texts.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    hashed.select(F.monotonically_increasing_id().alias("row"), "id", "text", "text_hash").mapInArrow(profile, "row long, id long, text_hash long, size long, set_a long, set_b long, grp long, prefix binary").write.parquet(f"{root}/profiles")
-    profiles = spark.read.parquet(f"{root}/profiles")
+    schema = "row long, id long, text_hash long, size long, set_a long, set_b long, grp long, prefix binary"
+    numbered = hashed.select(F.monotonically_increasing_id().alias("row"), "id", "text", "text_hash")
+    profiles = write_step(numbered.mapInArrow(profile, schema), f"{root}/profiles")
 
     key = ["set_a", "set_b", "size"]
-    profiles.where("size > 0").groupBy(*key, "grp").agg(F.min("row").alias("node")).write.parquet(f"{root}/members")
-    members = spark.read.parquet(f"{root}/members")
+    members = write_step(profiles.where("size > 0").groupBy(*key, "grp").agg(F.min("row").alias("node")), f"{root}/members")
     prefixes = profiles.where("prefix is not null").select("grp", "size", "prefix")
-    candidates = _candidates(prefixes, members, percent)
-    candidates.write.parquet(f"{root}/candidates")
+    routes = write_step(_routes(prefixes), f"{root}/routes")
+    candidates = write_step(_candidates(routes, prefixes, members, percent), f"{root}/candidates")
     owners = profiles.select(F.col("row").alias("node"), "id", "text_hash")
-    links = _links(spark.read.parquet(f"{root}/candidates"), members, owners, hashed, n_words, percent)
+    links = _links(candidates, members, owners, hashed, n_words, percent)
 
     roots = connected_components(links)
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select(*key, "root")
@@ -198,8 +215,8 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
     )
 
 
-def _candidates(prefixes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Groups with a possible partner in a cluster: ``cluster`` and ``grp``."""
+def _routes(prefixes: DataFrame) -> DataFrame:
+    """The clusters that each group's prefix n-grams send it to: ``cluster`` and ``grp``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,9 +242,12 @@ def _candidates(prefixes: DataFrame, members: DataFrame, percent: int) -> DataFr
             yield pa.record_batch([pa.array(np.concatenate((with_others[:, 0], homes))), pa.array(np.concatenate((with_others[:, 1], homes)))], names=["cluster", "grp"])
             last, home = gram[-1], head[-1]
 
-    pairs = "cluster long, grp long"
     grams = prefixes.select("grp", "prefix").mapInArrow(explode, "gram long, grp long")
-    routes = grams.repartition("gram").sortWithinPartitions("gram", "grp").mapInArrow(cluster, pairs).distinct()
+    return grams.repartition("gram").sortWithinPartitions("gram", "grp").mapInArrow(cluster, "cluster long, grp long").distinct()
+
+
+def _candidates(routes: DataFrame, prefixes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Groups with a possible partner in a cluster: ``cluster`` and ``grp``."""
 
     def bounded(rows: list[dict]) -> Iterator[dict]:
         for r in rows:
@@ -243,7 +263,7 @@ def _candidates(prefixes: DataFrame, members: DataFrame, percent: int) -> DataFr
 
     one = prefixes.groupBy("grp").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     dealt = _sorted_runs(_block_pairs(routes, "grp").join(one, "grp"))
-    filtered = dealt.mapInArrow(_in_runs(bounded, pa.schema([("cluster", pa.int64()), ("grp", pa.int64())])), pairs)
+    filtered = dealt.mapInArrow(_in_runs(bounded, pa.schema([("cluster", pa.int64()), ("grp", pa.int64())])), "cluster long, grp long")
     mixed = members.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select(F.col("grp").alias("cluster"), "grp")
     return filtered.union(mixed).distinct()
 
@@ -253,7 +273,7 @@ def _links(candidates: DataFrame, members: DataFrame, owners: DataFrame, texts:
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, grams, bounds in _sets(batch.column(1), n_words):
+            for first, grams, _, bounds in _sets(batch.column(1), n_words):
                 sets = [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.record_batch([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], names=["node", "grams"])
 
