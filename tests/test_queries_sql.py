@@ -81,9 +81,8 @@ def test_served_answers_match_sql(spark, sf001, name):
 
 def test_served_scan_reads_only_dates_in_range(spark, sf001):
     from tickstream import schemas
-    from tickstream.session import work_dir
 
-    paths = service_jobs.ingest_into_store(spark, sf001, work_dir(spark, "served-plan"))
+    paths = {name: service_jobs.merged_table(spark, sf001, name) for name in (schemas.MINUTE_TABLE, schemas.HOUR_TABLE)}
     df = service_jobs.hourly_totals_served(spark, paths[schemas.HOUR_TABLE], "2026-03-10T23:30:30Z")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-03-10" in plan

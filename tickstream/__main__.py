@@ -34,14 +34,15 @@ def _ingest(args: argparse.Namespace) -> None:
     paths = table_paths(root)
     checkpoints = {name: f"{root}/_checkpoints/{name}" for name in paths}
     queries = jobs.start_ingest(envelope.extract_trades(records), paths, checkpoints, trigger, args.lateness)
-    jobs.await_all(spark, queries)
+    jobs.await_all(spark, queries, until_any_stops=args.trigger is not None)
 
 
 def _ask(args: argparse.Namespace) -> None:
     job = getattr(feed_jobs, args.question)
     spark = build_session(app_name=f"tickstream-{args.question}")
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
-    job(spark, args.data, **kwargs).show(args.rows, truncate=False)
+    answer = job(spark, args.data, **kwargs).persist()
+    answer.show(answer.count() if args.rows is None else args.rows, truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -64,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     ask.add_argument("question", choices=questions)
     ask.add_argument("--data", required=True, help="folder holding feed_records.parquet and the other tables")
     ask.add_argument("--as-of", help="evaluation instant, e.g. 2026-03-10T23:30:30Z")
-    ask.add_argument("--rows", type=int, default=50)
+    ask.add_argument("--rows", type=int, help="print only so many rows; default: all")
     ask.set_defaults(run=_ask)
 
     args = parser.parse_args(argv)

@@ -56,35 +56,24 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text's last character other than JSON white space is '}'.
-
-    The JSON reader stops after the first value, so text after an object would
-    go unnoticed.  Only the last 64 characters are examined unless they are all
-    white space, which keeps the test far cheaper than scanning every record.
-    """
-    tail = F.rtrim(F.substring(text, -64, 64), F.lit(JSON_SPACE))
-    return F.when(F.length(tail) > 0, tail.endswith("}")).otherwise(text.rlike(r"\}[ \t\n\r]*$"))
+_WRAPPED = T.StructType([T.StructField("m", T.ArrayType(T.StringType())), T.StructField("end", T.LongType())])
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one JSON object.
+def is_json_text(text: Column) -> Column:
+    """True when the whole text is one JSON value of any kind; surrounding white space is allowed.
 
-    ``parsed`` is the result of ``from_json_flagged``.  Unflagged records are
-    objects already; only flagged ones are parsed a second time, as VARIANT,
-    which the CASE evaluates for those rows alone.
+    The JSON reader stops after the first value, so the text is read inside an
+    array that a known number follows: text after the value would break or
+    lengthen the array.  Repeated keys are valid JSON.
     """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(~ends_as_object(text), F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.try_parse_json(text).isNotNull() & text.rlike(_OBJECT_START))
-    )
+    size = F.length(text)
+    wrapped = F.from_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":'), size.cast("string"), F.lit("}")), _WRAPPED, STRICT_JSON)
+    return F.coalesce((F.size(wrapped["m"]) == 1) & (wrapped["end"] == size), F.lit(False))
 
 
-def is_json_text(text: Column) -> Column:
-    """True when ``text`` is one JSON value of any kind; surrounding white space is allowed."""
-    return F.try_parse_json(text).isNotNull()
+def is_json_object(text: Column) -> Column:
+    """True when the whole text is one JSON object."""
+    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_json_text(text)
 
 
 def is_blank(text: Column) -> Column:
@@ -93,5 +82,10 @@ def is_blank(text: Column) -> Column:
 
 
 def envelope_json(tag: Column, frame_text: Column) -> Column:
-    """The published record ``{"tag": tag, "data": <the parsed frame>}`` as JSON text."""
-    return F.to_json(F.struct(tag.alias("tag"), F.parse_json(frame_text).alias("data")))
+    """The published record ``{"tag": tag, "data": frame}`` as JSON text.
+
+    The frame's own text goes in unchanged, so no number or repeated key is altered.
+    """
+    tagged = F.to_json(F.struct(tag.alias("tag")))
+    start = F.when(tag.isNull(), F.lit("{")).otherwise(F.concat(F.substr(tagged, F.lit(1), F.length(tagged) - 1), F.lit(",")))
+    return F.concat(start, F.lit('"data":'), F.trim(frame_text, F.lit(JSON_SPACE)), F.lit("}"))

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from tickstream import schemas
 from tickstream.functions.json import (
     CORRUPT,
-    ends_as_object,
     from_json_flagged,
     is_json_object,
     json_string,
@@ -93,7 +92,7 @@ def _envelopes(records: DataFrame, keep=None) -> DataFrame:
         action.alias("action"),
         F.when(n >= 0, n).alias("n_elements"),
     )
-    cond = is_json_object(F.col("_text"), m)
+    cond = is_json_object(F.col("_text"))
     if keep is not None:
         cond = cond & keep(table, action)
     return parsed.select(*pos, F.inline(F.when(cond, F.array(row))))
@@ -138,7 +137,7 @@ def extract_trades(
     # The insert test sits inside the generator rather than in a filter: a
     # filter would be pushed below the projection and parse each record twice.
     table = json_string(m["data"]["table"])
-    is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & ends_as_object(text)
+    is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & is_json_object(text)
     # Only an insert whose element array came back NULL is read again.
     element_col = element_array(text, m, retry=is_wanted)
     source = ["tag", "channel"] if keep_source else []
@@ -191,7 +190,7 @@ def feed_rejects(records: DataFrame) -> DataFrame:
     elements = element_array(F.col("_text"), m)
     record_reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~is_json_object(F.col("_text"), m), F.lit("not_json"))
+        .when(~is_json_object(F.col("_text")), F.lit("not_json"))
         .when(m["data"].isNull() | table.isNull() | action.isNull(), F.lit("no_channel"))
         .when(table == INSTRUMENT, F.lit("instrument"))
         .when(action != INSERT, F.lit("not_insert"))

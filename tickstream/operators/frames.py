@@ -3,8 +3,8 @@
 Each connection's frames are tagged with the connection and published as
 ``{"tag": tag, "data": frame}`` when the frame is one JSON text; other frames
 (heartbeats, empty text, truncated JSON) are quarantined with a reason.  The
-frame is parsed as VARIANT and re-encoded with ``to_json``, so the envelope
-holds the frame's value, whatever its JSON type.
+frame's own text becomes part of the envelope, so its value is published
+unchanged, whatever its JSON type.
 """
 
 from __future__ import annotations

@@ -28,24 +28,18 @@ def split_sides(trades: DataFrame) -> DataFrame:
 def pair_sides(sides: DataFrame) -> DataFrame:
     """Every buy with every sell of the same symbol and instant, unmatched sides kept alone.
 
-    This is a full outer equi-join on (symbol, time), written as an inner join
-    plus two anti-joins: AQE can split a hot key of an inner or anti join
-    across tasks, but not of a full outer join.  The shuffles of both sides are
-    shared by the three joins.  Rows with a NULL symbol or time match nothing
-    and come out alone.
+    This is a full outer equi-join on (symbol, time), written as a left outer
+    join plus an anti-join: AQE can split a hot key of either across tasks, but
+    not of a full outer join.  Rows with a NULL symbol or time match nothing and
+    come out alone.
     """
     keys = ["symbol", "time"]
     buys = sides.where(F.col("side") == BUY).select(*keys, F.col("price").alias("buy_price"))
     sells = sides.where(F.col("side") == SELL).select(*keys, F.col("price").alias("sell_price"))
-    matched = buys.join(sells, keys, "inner")
-    buys_only = buys.join(sells.select(*keys), keys, "left_anti").withColumn(
-        "sell_price", F.lit(None).cast("double")
-    )
-    sells_only = sells.join(buys.select(*keys), keys, "left_anti").withColumn(
-        "buy_price", F.lit(None).cast("double")
-    )
     cols = ["symbol", "time", "buy_price", "sell_price"]
-    return matched.select(*cols).unionByName(buys_only.select(*cols)).unionByName(sells_only.select(*cols))
+    with_buys = buys.join(sells, keys, "left").select(*cols)
+    sells_only = sells.join(buys.select(*keys), keys, "left_anti").withColumn("buy_price", F.lit(None).cast("double"))
+    return with_buys.unionByName(sells_only.select(*cols))
 
 
 def quotes(sides: DataFrame) -> DataFrame:

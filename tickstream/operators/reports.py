@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickstream.functions.joins import broadcast_if_small
 from tickstream.functions.time import floor_hour, floor_minute, hours, minutes, to_utc, ts_lit
 
-# The service ranks at most this many symbols, the length of its default watchlist.
+# The service ranks at most this many symbols of its default watchlist, the length of that list.
 TOP_CAP = 4
 
 
@@ -118,12 +118,12 @@ def top_symbols(
     n: int = TOP_CAP,
     as_of=None,
     until: bool = False,
-    cap: int | None = TOP_CAP,
+    cap: int | None = None,
 ) -> DataFrame:
     """Top symbols by last-hour volume.
 
     With ``symbols``, the candidates are that list (absent ones count 0.0) and
-    at most ``cap`` are kept; with ``symbols=None`` every traded symbol ranks.
+    at most ``cap`` are kept if it is given; with ``symbols=None`` every traded symbol ranks.
     """
     _check_non_negative("n", n)
     if symbols is None:

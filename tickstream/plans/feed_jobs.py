@@ -110,14 +110,20 @@ def true_trade_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.minute_rollup(envelope.extract_true_trades(_feed(spark, data_dir)))
 
 
+def subscribed_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute rollup of the trades that their connection subscribed to."""
+    return rollups.minute_rollup(subscribed_trades(spark, data_dir))
+
+
 def rollup_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute rollups summed per hour against hour rollups, for every (symbol, hour).
 
-    Both grains come from one parse of the topic and one aggregate; each is
-    computed from the trades, so the check compares two independent sums.
+    The trades are parsed once, into a checkpoint in the shared folder, and both
+    rollups are made from it by the functions that keep the stored tables.
     """
-    both = rollups.rollups_by_grain(_trades(spark, data_dir), {"minute": 60, "hour": 3600})
-    return checks.rollup_consistency_by_grain(both)
+    checkpoint_root(spark)
+    trades = _trades(spark, data_dir).checkpoint(eager=True)
+    return checks.rollup_consistency(rollups.minute_rollup(trades), rollups.hour_rollup(trades))
 
 
 # ---- quotes --------------------------------------------------------------------------------
@@ -131,7 +137,7 @@ def split_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buy paired with every sell at the same symbol and instant; unmatched sides alone.
 
-    The pairing reads the sides in three joins, so they are parsed once and
+    The pairing reads the sides in two joins, so they are parsed once and
     checkpointed to the shared folder first; the joins then read that copy.
     """
     checkpoint_root(spark)
@@ -200,17 +206,17 @@ def watchlist_volume(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_A
 
 def top_symbols(spark: SparkSession, data_dir: str, n: int = settings.TOP_N, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Top watchlist symbols by last-hour volume, with rank labels and rounded volumes."""
-    return reports.top_symbols(_minutes(spark, data_dir), _watchlist(spark, data_dir), n, as_of)
+    return reports.top_symbols(_minutes(spark, data_dir), _watchlist(spark, data_dir), n, as_of, cap=reports.TOP_CAP)
 
 
 def top_symbols_until(spark: SparkSession, data_dir: str, n: int = settings.TOP_N, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """As ``top_symbols``, with buckets after ``as_of`` left out."""
-    return reports.top_symbols(_minutes(spark, data_dir), _watchlist(spark, data_dir), n, as_of, until=True)
+    return reports.top_symbols(_minutes(spark, data_dir), _watchlist(spark, data_dir), n, as_of, until=True, cap=reports.TOP_CAP)
 
 
 def top_symbols_all(spark: SparkSession, data_dir: str, n: int = settings.TOP_N_ALL, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Every traded symbol ranked by last-hour volume, top ``n``."""
-    return reports.top_symbols(_minutes(spark, data_dir), None, n, as_of, cap=None)
+    return reports.top_symbols(_minutes(spark, data_dir), None, n, as_of)
 
 
 def top_symbols_document(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:

@@ -5,9 +5,9 @@ reads the stored minute, hour and quote tables that the ingest writers keep.
 Those tables are small (bounded by symbols × buckets) and partitioned by UTC
 date, so each question reads only the dates its range covers.
 
-``ingest_into_store`` brings a store up to date as one batch: it restores an
-earlier run's tables and merges the topic's rollups and quotes into them,
-exactly as the streaming writers would.
+``merged_table`` brings the one table that a question needs up to date as one
+batch: it restores an earlier run's table and merges the topic into it, exactly
+as the streaming writers would.
 """
 
 from __future__ import annotations
@@ -23,20 +23,18 @@ from tickstream.session import use_utc, work_dir
 from tickstream.sources import store, tables
 
 
-def ingest_into_store(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
-    """Restores the stored tables of ``data_dir`` under ``root`` and merges the topic into them."""
+def merged_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Restores one stored table of ``data_dir``, merges the topic into it and returns its path."""
     use_utc(spark)
-    paths = table_paths(root)
-    store.overwrite_table(tables.stored_minute_rollup(spark, data_dir), paths[schemas.MINUTE_TABLE], store.MINUTE_SPEC)
-    store.overwrite_table(tables.stored_hour_rollup(spark, data_dir), paths[schemas.HOUR_TABLE], store.HOUR_SPEC)
-    store.overwrite_table(tables.stored_quotes(spark, data_dir), paths[schemas.QUOTE_TABLE], store.QUOTE_SPEC)
-    trades = envelope.extract_trades(tables.feed_records(spark, data_dir)).checkpoint(eager=True)
-    store.upsert(spark, paths[schemas.MINUTE_TABLE], rollups.minute_rollup(trades), store.MINUTE_SPEC, "ingest")
-    store.upsert(spark, paths[schemas.HOUR_TABLE], rollups.hour_rollup(trades), store.HOUR_SPEC, "ingest")
-    store.upsert(
-        spark, paths[schemas.QUOTE_TABLE], quotes.quotes(quotes.split_sides(trades)), store.QUOTE_SPEC, "ingest"
-    )
-    return paths
+    path = table_paths(work_dir(spark, "served"))[name]
+    stored, spec, rows = {
+        schemas.MINUTE_TABLE: (tables.stored_minute_rollup, store.MINUTE_SPEC, rollups.minute_rollup),
+        schemas.HOUR_TABLE: (tables.stored_hour_rollup, store.HOUR_SPEC, rollups.hour_rollup),
+        schemas.QUOTE_TABLE: (tables.stored_quotes, store.QUOTE_SPEC, lambda trades: quotes.quotes(quotes.split_sides(trades))),
+    }[name]
+    store.overwrite_table(stored(spark, data_dir), path, spec)
+    store.upsert(spark, path, rows(envelope.extract_trades(tables.feed_records(spark, data_dir))), spec, "ingest")
+    return path
 
 
 def recent_trades(spark: SparkSession, minute_table: str, symbols: DataFrame, n_minutes: int, as_of) -> DataFrame:
@@ -50,7 +48,7 @@ def top_symbols_served(spark: SparkSession, minute_table: str, symbols: DataFram
     """Q2 over the stored minute table; the range has no upper bound, so it reads from M − 1 h on."""
     m = floor_minute(to_utc(as_of))
     rows = store.scan_range(spark, minute_table, store.MINUTE_SPEC, m - hours(1), None)
-    return reports.top_symbols(rows, symbols, n, as_of)
+    return reports.top_symbols(rows, symbols, n, as_of, cap=reports.TOP_CAP)
 
 
 def hourly_totals_served(spark: SparkSession, hour_table: str, as_of, n_hours: int = settings.TOTAL_HOURS) -> DataFrame:
@@ -61,21 +59,41 @@ def hourly_totals_served(spark: SparkSession, hour_table: str, as_of, n_hours: i
 
 def served_hourly_totals(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Market totals per hour over the twelve hours before ``as_of``, read from the stored hour table."""
-    paths = ingest_into_store(spark, data_dir, work_dir(spark, "served"))
-    return hourly_totals_served(spark, paths[schemas.HOUR_TABLE], as_of)
+    return hourly_totals_served(spark, merged_table(spark, data_dir, schemas.HOUR_TABLE), as_of)
 
 
 def served_top_symbols(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Top watchlist symbols by last-hour volume, read from the stored minute table."""
-    paths = ingest_into_store(spark, data_dir, work_dir(spark, "served"))
+    table = merged_table(spark, data_dir, schemas.MINUTE_TABLE)
     return top_symbols_served(
-        spark, paths[schemas.MINUTE_TABLE], tables.watchlist_symbols(spark, data_dir), settings.TOP_N, as_of
+        spark, table, tables.watchlist_symbols(spark, data_dir), settings.TOP_N, as_of
     )
 
 
 def served_trade_count(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Recent trades of each watchlist symbol, read from the stored minute table."""
-    paths = ingest_into_store(spark, data_dir, work_dir(spark, "served"))
+    table = merged_table(spark, data_dir, schemas.MINUTE_TABLE)
     return recent_trades(
-        spark, paths[schemas.MINUTE_TABLE], tables.watchlist_symbols(spark, data_dir), settings.RECENT_MINUTES, as_of
+        spark, table, tables.watchlist_symbols(spark, data_dir), settings.RECENT_MINUTES, as_of
     )
+
+
+def served_current_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest buy and sell price of each watchlist symbol, read from the stored quote table."""
+    rows = store.read_table_rows(spark, merged_table(spark, data_dir, schemas.QUOTE_TABLE), store.QUOTE_SPEC)
+    return quotes.current_price(rows, tables.watchlist_symbols(spark, data_dir))
+
+
+def _report_hours(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+    lo, hi = reports.hour_range(as_of, settings.REPORT_HOURS)
+    return store.scan_range(spark, merged_table(spark, data_dir, schemas.HOUR_TABLE), store.HOUR_SPEC, lo, hi)
+
+
+def served_hourly_trades(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
+    """Trades per symbol and hour over the six whole hours before the current one, from the stored hour table."""
+    return reports.hourly_trades(_report_hours(spark, data_dir, as_of), as_of, settings.REPORT_HOURS)
+
+
+def served_hourly_volume(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
+    """Volume per symbol and hour over the six whole hours before the current one, from the stored hour table."""
+    return reports.hourly_volume(_report_hours(spark, data_dir, as_of), as_of, settings.REPORT_HOURS)

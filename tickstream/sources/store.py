@@ -117,7 +117,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
-    """Removes a staging folder this process wrote in the current batch."""
+    """Removes a staging folder this process wrote in the current batch.
+
+    The completion marker goes first, so a removal that stops half-way never
+    leaves a copy that looks complete.
+    """
+    marker_fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    marker_fs.delete(marker, False)
     fs, hpath = _fs(spark, path)
     fs.delete(hpath, True)
 

@@ -16,7 +16,7 @@ checkpoint, so each recovers on its own.
 - The trades table is a plain append through the Parquet file sink, whose
   commit log makes it exactly-once across restarts.
 
-Upserts are keyed by the query name and the batch id (see ``sources.store``),
+Upserts are keyed by the query's name and id and the batch id (see ``sources.store``),
 so a batch replayed after a crash rewrites the same rows.
 """
 
@@ -38,11 +38,21 @@ AVAILABLE_NOW = {"availableNow": True}
 POLL_SECONDS = 2
 
 
+def batch_name(batch: DataFrame, query_name: str, batch_id: int) -> str:
+    """Names a micro-batch by its query's own id, which a new checkpoint changes.
+
+    Batch numbers start again at 0 with a new checkpoint; without the id, a copy
+    staged by an earlier query could be taken for the new query's batch.
+    """
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_name}-{query_id or 'batch'}-{batch_id}"
+
+
 def upsert_writer(path: str, spec: store.TableSpec, query_name: str) -> BatchWriter:
     """A ``foreachBatch`` function that upserts each micro-batch into the table at ``path``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch.sparkSession, path, batch, spec, batch_id=f"{query_name}-{batch_id}")
+        store.upsert(batch.sparkSession, path, batch, spec, batch_id=batch_name(batch, query_name, batch_id))
 
     return write
 
@@ -52,7 +62,7 @@ def quote_writer(path: str, query_name: str) -> BatchWriter:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = quotes.quotes(quotes.split_sides(batch))
-        store.upsert(batch.sparkSession, path, rows, store.QUOTE_SPEC, batch_id=f"{query_name}-{batch_id}")
+        store.upsert(batch.sparkSession, path, rows, store.QUOTE_SPEC, batch_id=batch_name(batch, query_name, batch_id))
 
     return write
 
@@ -150,11 +160,11 @@ def _wait_released(spark: SparkSession, queries: list[StreamingQuery], timeout_s
         time.sleep(0.1)
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(spark: SparkSession, queries: list[StreamingQuery], until_any_stops: bool = False) -> None:
     """Waits until every query stops; the first failure stops the rest and is raised.
 
-    With a continuous trigger this runs until any writer fails or is stopped,
-    so a failing writer never goes unnoticed while the others carry on.
+    Pass ``until_any_stops`` with a continuous trigger, where no query ends by
+    itself: the first one that is stopped then stops the others too.
     """
     active = list(queries)
     while active:
@@ -170,6 +180,11 @@ def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
                 q.stop()
             _wait_released(spark, queries)
             raise failure
+        if until_any_stops and len(still) < len(queries):
+            for q in still:
+                q.stop()
+            _wait_released(spark, queries)
+            return
         active = still
         if active:
             # A timeout keeps a termination that lands between two checks from being missed.
