@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tickstream.llm import words
 from tickstream.llm.learning import labelled_sample
 
-SAMPLE = 4_000
+SAMPLE = 2_000
 SLOTS = 1 << 16
 STEPS = 60
 SELECT_FROM, SELECT_AT = 1, 0.5

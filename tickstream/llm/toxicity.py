@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickstream.llm import words
 from tickstream.llm.learning import labelled_sample
 
-SAMPLE = 6_000
+SAMPLE = 4_000
 LENGTH, STEP = 32, 24
 PREFIXES = (4, 5, 6, 7, 8)
 SLOTS = 1 << 18
