@@ -6,7 +6,7 @@ import pytest
 
 from compare import data_dirs, duckdb_rows, same_rows
 from tickstream.plans import duckdb_sql as sql
-from tickstream.plans import feed_jobs, frame_jobs, service_jobs, store_jobs
+from tickstream.plans import feed_jobs, frame_jobs, service_jobs, store_jobs, stream_jobs
 
 CASES = {
     "extract_trades": (feed_jobs.extract_trades, sql.EXTRACT_TRADES_SQL),
@@ -51,6 +51,9 @@ CASES = {
     "preview_rollup": (store_jobs.preview_rollup, sql.PREVIEW_ROLLUP_SQL),
     "scan_symbol_range": (store_jobs.scan_symbol_range, sql.SCAN_SYMBOL_RANGE_SQL),
     "scan_time_range": (store_jobs.scan_time_range, sql.SCAN_TIME_RANGE_SQL),
+    "merge_connections": (frame_jobs.merge_connections, sql.MERGE_CONNECTIONS_SQL),
+    "stream_frames_to_rollup": (stream_jobs.stream_frames_to_rollup, sql.FRAMES_TO_ROLLUP_SQL),
+    "ingest_entry_point": (stream_jobs.ingest_entry_point, sql.STORED_TABLES_SQL),
     "rebuild_from_earliest": (store_jobs.rebuild_from_earliest, sql.STORED_TABLES_SQL),
 }
 

@@ -3,19 +3,23 @@
     python -m tickstream ingest --root /shared/market --feed /data/topic
     python -m tickstream ingest --root /shared/market --kafka broker:9092 --topic crypto --trigger "10 seconds"
     python -m tickstream ask hourly_totals --data /data/feed [--as-of 2026-03-10T23:30:30Z]
+    python -m tickstream respond --root /shared/market --symbols XBTUSD ETHUSD
 
 ``ingest`` keeps the minute, hour and quote tables under ``--root`` up to
 date, each writer with its own checkpoint there; rerunning it resumes from the
 checkpoints.  ``ask`` prints the answer of one of the batch jobs.
+``respond`` answers all of the service's questions from the tables that
+``ingest`` keeps, without reading the topic.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import UTC, datetime
 
 from tickstream.operators import envelope
-from tickstream.plans import feed_jobs
+from tickstream.plans import feed_jobs, service_jobs
 from tickstream.plans.store_jobs import table_paths
 from tickstream.session import build_session, use_utc
 from tickstream.sources import stream
@@ -45,6 +49,14 @@ def _ask(args: argparse.Namespace) -> None:
     answer.show(answer.count() if args.rows is None else args.rows, truncate=False)
 
 
+def _respond(args: argparse.Namespace) -> None:
+    spark = build_session(app_name="tickstream-respond")
+    symbols = spark.createDataFrame([(s,) for s in args.symbols], "symbol string")
+    as_of = args.as_of or datetime.now(UTC)
+    for row in service_jobs.responses(spark, args.root.rstrip("/"), symbols, as_of).toLocalIterator():
+        print(row.status, row.route, row.doc)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tickstream")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -68,6 +80,12 @@ def main(argv: list[str] | None = None) -> None:
     ask.add_argument("--rows", type=int, help="print only so many rows; default: all")
     ask.set_defaults(run=_ask)
 
+    respond = sub.add_parser("respond", help="answer all questions from the tables that ingest keeps")
+    respond.add_argument("--root", required=True, help="folder of the stored tables")
+    respond.add_argument("--symbols", nargs="+", required=True, help="symbols to report and rank")
+    respond.add_argument("--as-of", help="evaluation instant; default: now")
+    respond.set_defaults(run=_respond)
+
     args = parser.parse_args(argv)
     if args.command == "ingest" and not (args.feed or args.kafka):
         parser.error("ingest needs --feed or --kafka")

@@ -457,3 +457,19 @@ SERVED_TOP_SYMBOLS_SQL = f"WITH {_SERVED}, served_since AS (" + f"""
     f"SELECT w.symbol, coalesce(s.total_volume, 0.0) AS total_volume FROM {_DEFAULT_WATCHLIST} w "
     "LEFT JOIN served_since s USING (symbol)", 4
 )
+
+# Valid frames of all connections, published as topic records.
+_PUBLISHED = r"""
+feed_records AS (
+    SELECT 0 AS kafka_partition, frame_id AS record_offset,
+        encode('{"tag":' || CAST(to_json(tag) AS VARCHAR) || ',"data":' || frame || '}') AS value
+    FROM socket_frames WHERE json_valid(frame)
+),"""
+
+MERGE_CONNECTIONS_SQL = f"""WITH {_PUBLISHED} {_ELEMENTS}
+SELECT tag, symbol, id, side, size, price, "timestamp" FROM trades_src"""
+
+FRAMES_TO_ROLLUP_SQL = f"""WITH {_PUBLISHED} {_ROLLUPS}
+SELECT 'ad_hoc_data' AS target, symbol, total_trades, trades_volume, "timestamp" FROM minute_rollup
+UNION ALL
+SELECT 'precomputed_data', symbol, total_trades, trades_volume, "timestamp" FROM hour_rollup"""

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickstream.operators import frames
+from tickstream import schemas
+from tickstream.operators import envelope, frames
 from tickstream.session import use_utc, work_dir
 from tickstream.sources import store, stream, tables
 from tickstream.streaming.jobs import AVAILABLE_NOW, await_all
 
-ENVELOPE_COLUMNS = ["tag", "received_at", "value"]
-
 
 def publish_envelopes(spark: SparkSession, frame_rows: DataFrame, topic_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW):
     """Publishes valid frames as envelopes to a topic folder through the exactly-once file sink."""
@@ -37,7 +36,13 @@ def frames_to_feed(spark: SparkSession, data_dir: str, root: str | None = None)
     source = stream.frame_stream(spark, tables.table_path(data_dir, tables.SOCKET_FRAMES))
     query = publish_envelopes(spark, source, topic, f"{root}/_checkpoints/topic")
     await_all(spark, [query])
-    return spark.read.parquet(topic).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(schemas.PUBLISHED_ENVELOPE).parquet(topic)
+
+
+def merge_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes all connections' frames to one topic and reads them back as trades that name their connection."""
+    topic = frames_to_feed(spark, data_dir)
+    return envelope.extract_trades(topic, keep_source=True).drop("channel")
 
 
 def frame_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

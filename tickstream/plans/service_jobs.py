@@ -13,10 +13,11 @@ as the streaming writers would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickstream import schemas
 from tickstream.functions.time import floor_minute, hours, minutes, to_utc
-from tickstream.operators import envelope, quotes, reports, rollups
+from tickstream.operators import documents, envelope, quotes, reports, rollups
 from tickstream.plans import settings
 from tickstream.plans.store_jobs import table_paths
 from tickstream.session import use_utc, work_dir
@@ -27,14 +28,19 @@ def merged_table(spark: SparkSession, data_dir: str, name: str) -> str:
     """Restores one stored table of ``data_dir``, merges the topic into it and returns its path."""
     use_utc(spark)
     path = table_paths(work_dir(spark, "served"))[name]
+    merge_trades(spark, data_dir, name, envelope.extract_trades(tables.feed_records(spark, data_dir)), path)
+    return path
+
+
+def merge_trades(spark: SparkSession, data_dir: str, name: str, trades: DataFrame, path: str) -> None:
+    """Restores one stored table of ``data_dir`` at ``path`` and merges ``trades`` into it."""
     stored, spec, rows = {
         schemas.MINUTE_TABLE: (tables.stored_minute_rollup, store.MINUTE_SPEC, rollups.minute_rollup),
         schemas.HOUR_TABLE: (tables.stored_hour_rollup, store.HOUR_SPEC, rollups.hour_rollup),
         schemas.QUOTE_TABLE: (tables.stored_quotes, store.QUOTE_SPEC, lambda trades: quotes.quotes(quotes.split_sides(trades))),
     }[name]
     store.overwrite_table(stored(spark, data_dir), path, spec)
-    store.upsert(spark, path, rows(envelope.extract_trades(tables.feed_records(spark, data_dir))), spec, "ingest")
-    return path
+    store.upsert(spark, path, rows(trades), spec, "ingest")
 
 
 def recent_trades(spark: SparkSession, minute_table: str, symbols: DataFrame, n_minutes: int, as_of) -> DataFrame:
@@ -44,6 +50,55 @@ def recent_trades(spark: SparkSession, minute_table: str, symbols: DataFrame, n_
     return reports.trade_count(rows, symbols, n_minutes, as_of)
 
 
+def responses(spark: SparkSession, root: str, symbols: DataFrame, as_of) -> DataFrame:
+    """The service's response to each question (route, status, doc), from the tables that ingest keeps under ``root``.
+
+    ``symbols`` has one column, ``symbol``.  Each symbol gets its recent trades
+    and its current price; the price of a symbol without quotes has status 404.
+    """
+    use_utc(spark)
+    paths = table_paths(root)
+    minute, hour = paths[schemas.MINUTE_TABLE], paths[schemas.HOUR_TABLE]
+    counts = recent_trades(spark, minute, symbols, settings.RECENT_MINUTES, as_of)
+    prices = quotes.current_price(store.read_table_rows(spark, paths[schemas.QUOTE_TABLE], store.QUOTE_SPEC), symbols)
+    top = top_symbols_served(spark, minute, symbols, settings.TOP_N, as_of)
+    lo, hi = reports.hour_range(as_of, settings.REPORT_HOURS)
+    hours_kept = store.scan_range(spark, hour, store.HOUR_SPEC, lo, hi)
+
+    def per_symbol(docs: DataFrame, route: str, status) -> DataFrame:
+        return docs.select(F.format_string(route, "symbol").alias("route"), status.alias("status"), "doc")
+
+    def report(name: str, rows: DataFrame, fields: list[str]) -> DataFrame:
+        doc = documents.report_document(name, rows, fields)
+        return doc.select(F.concat(F.lit("/"), "report").alias("route"), found.alias("status"), "doc")
+
+    found = F.lit(200)
+    missing = F.get_json_object("doc", "$.Message").isNotNull()
+    answers = [
+        per_symbol(documents.trade_count_documents(counts), f"/%s/trades/{settings.RECENT_MINUTES}", found),
+        per_symbol(documents.current_price_documents(symbols, prices), "/%s/price", F.when(missing, 404).otherwise(200)),
+        documents.top_symbols_document(top).select(F.lit(f"/trades/hour/{settings.TOP_N}").alias("route"), found.alias("status"), "doc"),
+        report("transactions/6-hours", reports.hourly_trades(hours_kept, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "total_trades"]),
+        report("volume/6-hours", reports.hourly_volume(hours_kept, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "trades_volume"]),
+        report("total/12-hours", hourly_totals_served(spark, hour, as_of), ["hour_start", "total_trades", "trades_volume"]),
+    ]
+    out = answers[0]
+    for answer in answers[1:]:
+        out = out.unionByName(answer)
+    return out
+
+
+def service_responses(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
+    """Merges the topic into the three stored tables, parsing it once, and answers all six questions from them."""
+    use_utc(spark)
+    root = work_dir(spark, "service_responses")
+    envelope.extract_trades(tables.feed_records(spark, data_dir)).write.parquet(f"{root}/trades")
+    trades = spark.read.schema(schemas.TRADE).parquet(f"{root}/trades")
+    for name, path in table_paths(root).items():
+        merge_trades(spark, data_dir, name, trades, path)
+    return responses(spark, root, tables.watchlist_symbols(spark, data_dir), as_of)
+
+
 def top_symbols_served(spark: SparkSession, minute_table: str, symbols: DataFrame, n: int, as_of) -> DataFrame:
     """Q2 over the stored minute table; the range has no upper bound, so it reads from M − 1 h on."""
     m = floor_minute(to_utc(as_of))

@@ -30,6 +30,15 @@ SOCKET_FRAME = T.StructType(
     ]
 )
 
+# One frame as published to a topic folder: value is the envelope's JSON text.
+PUBLISHED_ENVELOPE = T.StructType(
+    [
+        T.StructField("tag", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 # One element of a channel's data array.  Text fields are read as VARIANT so
 # that only JSON strings become text (a number in place of a symbol is NULL,
 # not "12"); see functions.json.json_string.  The timestamp is read as text and
