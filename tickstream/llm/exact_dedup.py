@@ -5,8 +5,8 @@ exchange runs in rounds, as in a binomial tree with ``FAN_IN`` children: in
 round r a run is sent to the slot whose first r digits come from the digest and
 whose other digits are those of its present slot.  The receiver merges the
 sorted runs and keeps one row per digest, the one that stays, with the number of
-rows behind it.  A text held by a third of all rows so reaches any task at most
-``FAN_IN`` times per round, and after the last round each digest is in one slot.
+rows behind it.  Of a text held by a third of all rows, a task so receives one row
+per run sent to it, and after the last round each digest is in one slot.
 
 Equal means: same SHA-256, same byte length and same independent 64-bit hash,
 compared in every merge.  The answer travels back down by way of the first runs,
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from tickstream.session import work_dir
 
 FAN_IN = 16
+#: Input partitions beyond this number share slots, so a round's shuffle never has more targets.
+MOST_SLOTS = FAN_IN**3
 _KEY = ["digest", "n_bytes", "check"]
 _ROWS = pa.schema(
     [("slot", pa.int32()), ("digest", pa.binary()), *((name, pa.int64()) for name in ("n_bytes", "check", "keep_id", "keep_row", "group_size"))]
@@ -92,7 +94,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = spark.read.parquet(f"{root}/rows")
     parts = (rows.agg(F.max("part")).first()[0] or 0) + 1
     rounds = 1
-    while FAN_IN**rounds < parts:
+    while FAN_IN**rounds < min(parts, MOST_SLOTS):
         rounds += 1
     slots = FAN_IN**rounds
     rows = rows.withColumn("slot", (F.col("part") % slots).cast("int"))
