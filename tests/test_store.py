@@ -115,6 +115,25 @@ def test_quote_merge_keeps_each_sides_highest_price(spark, scratch):
     }
 
 
+def test_quote_batches_rewrite_no_file_and_compaction_changes_no_answer(spark, scratch):
+    path = f"{scratch}/quotes"
+    rows = [("XBTUSD", "2024-05-24 12:58:00", 100.0, None), ("ETHUSD", "2024-05-24 12:59:00", 5.0, 6.0)]
+    store.overwrite_table(quote_df(spark, rows), path, store.QUOTE_SPEC)
+    before = _files(path)
+    late = [("XBTUSD", "2024-05-24 12:58:00", 99.0, 101.0)]
+    for batch_id in ("a", "a"):
+        store.upsert(spark, path, quote_df(spark, late), store.QUOTE_SPEC, batch_id=batch_id)
+    assert before.items() <= _files(path).items()
+    store.compact(spark, path, f"{path}_compacted", store.QUOTE_SPEC)
+    expected = {("XBTUSD", ts("2024-05-24 12:58:00"), 100.0, 101.0), ("ETHUSD", ts("2024-05-24 12:59:00"), 5.0, 6.0)}
+    assert rows_of(spark, path, store.QUOTE_SPEC) == rows_of(spark, f"{path}_compacted", store.QUOTE_SPEC) == expected
+    assert spark.read.parquet(f"{path}_compacted").count() == 2
+    # Date bounds still reach the scan below the grouping.
+    scan = store.scan_range(spark, path, store.QUOTE_SPEC, ts("2024-05-24 12:59:00"))
+    assert [r.symbol for r in scan.collect()] == ["ETHUSD"]
+    assert "PartitionFilters: [isnotnull(event_date" in scan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_overwrite_replaces_everything(spark, scratch):
     path = f"{scratch}/hours"
     store.overwrite_table(rollup_df(spark, STORED), path, store.HOUR_SPEC)

@@ -88,16 +88,13 @@ def current_price(quote_rows: DataFrame, symbols: DataFrame | None = None) -> Da
     return latest_quotes(rows).select("symbol", "buy_price", "sell_price")
 
 
-def merge_quotes(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Union by (symbol, time), each side keeping its greatest non-NULL price.
+def highest_prices(rows: DataFrame) -> DataFrame:
+    """One row per key, each side keeping its greatest non-NULL price.
 
-    Max is idempotent and order-free, so re-applying or splitting a batch
-    changes nothing, and a NULL never erases a stored price.
+    Every column but the two prices is part of the key.  Max is idempotent and
+    order-free, so repeating or splitting a batch changes nothing, and a NULL
+    never erases a stored price.
     """
-    cols = ["symbol", "time", "buy_price", "sell_price"]
-    return (
-        stored.select(*cols)
-        .unionByName(updates.select(*cols))
-        .groupBy("symbol", "time")
-        .agg(F.max("buy_price").alias("buy_price"), F.max("sell_price").alias("sell_price"))
-    )
+    prices = ["buy_price", "sell_price"]
+    keys = [c for c in rows.columns if c not in prices]
+    return rows.groupBy(*keys).agg(*(F.max(c).alias(c) for c in prices))

@@ -2,8 +2,8 @@
 
 The feed jobs recompute rollups from the topic; a deployed service instead
 reads the stored minute, hour and quote tables that the ingest writers keep.
-Those tables are small (bounded by symbols × buckets) and partitioned by UTC
-date, so each question reads only the dates its range covers.
+The rollups are small (bounded by symbols × buckets) and all are partitioned by
+UTC date, so each question about a range reads only the dates it covers.
 
 ``merged_table`` brings the one table that a question needs up to date as one
 batch: it restores an earlier run's table and merges the topic into it, exactly

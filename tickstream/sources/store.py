@@ -6,7 +6,11 @@ overwrites them with dynamic partition overwrite; other partitions stay as
 they are.  Rollups are bounded by symbols × buckets, not by trades, so a
 touched partition stays small however large the feed grows.
 
-A batch is committed in two steps so that a crash at any point can be
+Quotes grow with the trades, so their batches are only appended and never
+rewrite history.  Readers take each side's highest price per key, which a batch
+appended twice does not change; ``compact`` writes such a table anew.
+
+A batch of rollups is committed in two steps so that a crash at any point can be
 replayed with the same batch id:
 
 1. the merged partitions are written to ``<table>/_staging/<batch_id>``,
@@ -29,9 +33,10 @@ from pyspark.sql import types as T
 from tickstream import schemas
 from tickstream.functions.joins import BROADCAST_ROW_LIMIT
 from tickstream.functions.time import utc_date
-from tickstream.operators.quotes import merge_quotes
+from tickstream.operators.quotes import highest_prices
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Collapse = Callable[[DataFrame], DataFrame]
 
 STAGING = "_staging"
 
@@ -47,15 +52,23 @@ def merge_by_key(keys: list[str]) -> Merge:
 
 
 class TableSpec:
-    """Name, columns, key, time column, partition columns and merge rule of a stored table."""
+    """Name, columns, key, time column, partition columns and merge rule of a stored table.
+
+    A table has either ``merge``, which puts a batch into the stored rows, or
+    ``collapse``, which gives readers one row per key of appended batches.
+    """
 
-    def __init__(self, name: str, columns: list[str], key: list[str], time_col: str, partitions: list[str], merge: Merge):
+    def __init__(
+        self, name: str, columns: list[str], key: list[str], time_col: str, partitions: list[str],
+        merge: Merge | None = None, collapse: Collapse | None = None,
+    ):
         self.name = name
         self.columns = columns
         self.key = key
         self.time_col = time_col
         self.partitions = partitions
         self.merge = merge
+        self.collapse = collapse
 
     def clustered(self, df: DataFrame) -> DataFrame:
         """Groups rows by partition folder for writing, with sizes balanced by AQE.
@@ -96,7 +109,7 @@ HOUR_SPEC = TableSpec(
 )
 QUOTE_SPEC = TableSpec(
     schemas.QUOTE_TABLE, QUOTE_COLUMNS, schemas.QUOTE_KEY, "time",
-    [schemas.DATE_PARTITION, "event_hour"], merge_quotes,
+    [schemas.DATE_PARTITION, "event_hour"], collapse=highest_prices,
 )
 
 
@@ -135,7 +148,8 @@ def read_stored(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], spec.stored_schema)
-    return spark.read.schema(spec.stored_schema).parquet(path)
+    rows = spark.read.schema(spec.stored_schema).parquet(path)
+    return spec.collapse(rows) if spec.collapse else rows
 
 
 def read_table_rows(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -171,22 +185,40 @@ def create_if_absent(spark: SparkSession, path: str, spec: TableSpec) -> bool:
     return True
 
 
-def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
-    """Replaces the whole table with ``df`` (a rebuild), partitioned by date."""
+def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
+    """Writes ``df`` partitioned by the table's folders; ``mode`` is one of Spark's save modes."""
     (
         spec.clustered(spec.with_partitions(df.select(*spec.columns)))
-        .write.mode("overwrite")
+        .write.mode(mode)
         .option("partitionOverwriteMode", "static")
         .partitionBy(*spec.partitions)
         .parquet(path)
     )
 
 
+def overwrite_table(df: DataFrame, path: str, spec: TableSpec) -> None:
+    """Replaces the whole table with ``df`` (a rebuild)."""
+    write_table(df, path, spec, "overwrite")
+
+
+def compact(spark: SparkSession, path: str, target: str, spec: TableSpec) -> None:
+    """Writes the table at ``path`` anew at ``target``: one row per key, in few files.
+
+    Fails if ``target`` exists.  The old table stays as it is, so a stopped run
+    loses nothing; let no writer append to it meanwhile, and use ``target`` from
+    then on.
+    """
+    write_table(read_table_rows(spark, path, spec), target, spec, mode="errorifexists")
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec, batch_id: str) -> None:
     """Merges ``updates`` into the table at ``path`` by key, replayably (see module notes).
 
     ``batch_id`` names the batch; replaying the same id gives the same table.
     """
+    if spec.collapse:
+        write_table(updates, path, spec, mode="append")
+        return
     staged = f"{path}/{STAGING}/{batch_id}"
     wrote_staging = False
     if not path_exists(spark, f"{staged}/_SUCCESS"):

@@ -11,8 +11,8 @@ checkpoint, so each recovers on its own.
   ``complete`` mode, which re-emits every total on each trigger and so writes
   the whole table each time, is available as well.
 - Quotes need no streaming state: each micro-batch's trades are collapsed to
-  one row per (symbol, instant) and merged per side with ``max``, which is
-  idempotent, so replays and batch splits do not change the table.
+  one row per (symbol, instant) and appended.  Readers take each side's ``max``,
+  which is idempotent, so replays and batch splits do not change their answers.
 - The trades table is a plain append through the Parquet file sink, whose
   commit log makes it exactly-once across restarts.
 
@@ -58,7 +58,7 @@ def upsert_writer(path: str, spec: store.TableSpec, query_name: str) -> BatchWri
 
 
 def quote_writer(path: str, query_name: str) -> BatchWriter:
-    """A ``foreachBatch`` function that merges a micro-batch's quotes into the quote table."""
+    """A ``foreachBatch`` function that appends a micro-batch's quotes to the quote table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = quotes.quotes(quotes.split_sides(batch))
@@ -98,7 +98,7 @@ def start_rollup(
 def start_quotes(
     trades: DataFrame, table_path: str, checkpoint: str, name: str = "quotes", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Starts the quote stream: each micro-batch merged into the quote table per side."""
+    """Starts the quote stream: each micro-batch appended to the quote table."""
     return _start(trades, name, checkpoint, quote_writer(table_path, name), "append", trigger)
 
 
