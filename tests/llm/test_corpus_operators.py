@@ -66,6 +66,14 @@ def test_exact_copies(docs, empty, texts):
     assert exact_dedup.find_copies(empty).count() == 0
 
 
+def test_exact_copies_when_input_partitions_share_slots(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
+    monkeypatch.setattr(exact_dedup, "MOST_SLOTS", 2)
+    docs = spark.range(0, 40, 1, 7).selectExpr("id as doc_id", "if(id % 3 = 0, concat('own ', id), 'common') as text")
+    found = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.find_copies(docs).collect())
+    assert found == [(i, i, 1, True) if i % 3 == 0 else (i, 38, 26, i == 38) for i in range(40)]
+
+
 def test_near_copies(docs, empty, texts):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}

@@ -107,8 +107,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         merged = _merged(sent.repartitionById(slots, "slot"), keep)
 
     groups = merged.where("group_size > 1").drop("slot")
-    per_run = runs.select("slot", *_KEY).join(groups, _KEY)
-    found = rows.join(per_run, ["slot", *_KEY], "left")
+    # Several runs may hold the same text in one slot; the answer for that slot is one row.
+    per_slot = runs.select("slot", *_KEY).join(groups, _KEY).distinct()
+    found = rows.join(per_slot, ["slot", *_KEY], "left")
     return found.select(
         F.col("id").alias(id_col),
         F.when(F.col("group_size").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
