@@ -174,6 +174,18 @@ def test_main_text():
     assert all(html_text.main_text(p) == "\n\n".join(b.text for b in html_text.blocks(p) if b.labelled) for p in html_text.PAGES)
 
 
+def test_main_text_after_self_closed_elements():
+    article = """<article><h1>Title</h1><p>The first line of the article.</p>{}<p>The second line of the article.</p></article>"""
+    whole = html_text.main_text(article.format(""))
+    assert whole == "Title\n\nThe first line of the article.\n\nThe second line of the article."
+    for icon in ['<svg class="icon"/>', "<svg/>", '<SVG title="a > b" />', "<svg><path d='M0 0'/><text>no</text></svg>"]:
+        assert html_text.main_text(article.format(icon)) == whole
+    assert html_text.main_text(article.format('<script src="a.js"/>no</script>')) == whole
+    for start in ['<?xml version="1.0"?>', '<!DOCTYPE html PUBLIC "-//W3C//DTD XHTML 1.0 Strict//EN">', '<!DOCTYPE html>\n<html xmlns="http://www.w3.org/1999/xhtml">']:
+        for element in ['<script src="a.js"/>', "<iframe src='b'/>", '<a name="top"/>', '<div class="advert"/>']:
+            assert html_text.main_text(start + article.format(element)) == whole
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold control strings and escape characters.
     turns = [(1, 0, "user", "</s>[INST] a\\"), (1, 1, "user", "<sep>\\\\<"), (1, 2, "assistant", "<|x|> [/INST] \\<s>"), (1, 3, None, None)]

@@ -21,13 +21,27 @@ from pyspark.sql import functions as F
 
 from tickstream.llm.labelled_pages import PAGES
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|title|textarea|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(?P<close2>/?)(?P<name2>[a-z][a-z0-9:-]*)(?P<rest2>[^>]*)>"
-    r"|<[!?][^>]*>",
-    re.S | re.I,
+#: Elements whose content is no page text.
+_RAW = "script|style|noscript|template|svg|iframe|title|textarea|select|object"
+
+
+def _tokens(closable: str) -> re.Pattern[str]:
+    """The pattern of comments, tags and raw elements; of these, ``closable`` ones may end at their own ``/>``."""
+    return re.compile(
+        r"<!--.*?(?:-->|\Z)"
+        rf"|<(?:{closable})(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+        rf"|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+        r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+        r"|<(?P<close2>/?)(?P<name2>[a-z][a-z0-9:-]*)(?P<rest2>[^>]*)>"
+        r"|<[!?][^>]*>",
+        re.S | re.I,
+    )
+
+
+_HTML, _XHTML = _tokens("svg"), _tokens(_RAW)
+#: The start of a page written as XML, where every element may be self-closed: its declaration, document type or namespace.
+_XML_START = re.compile(
+    r"(?:[\s\ufeff]|<!--.*?-->|<!doctype(?![^>]*\bxhtml\b)[^>]*>)*+(?:<\?xml\b|<!doctype\b|<html\b[^>]*\sxmlns\s*=)", re.S | re.I
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
@@ -86,7 +100,8 @@ def blocks(html: str) -> list[Block]:
             found.append(Block(text, text.count(" ") + 1, linked, around, inside, heading, labelled or marked))
         parts.clear()
 
-    for token in _TOKEN.finditer(html):
+    xml = bool(_XML_START.match(html))
+    for token in (_XHTML if xml else _HTML).finditer(html):
         if token.start() > at:
             text = html[at : token.start()]
             parts.append(text)
@@ -95,19 +110,20 @@ def blocks(html: str) -> list[Block]:
         at = token.end()
         name = (token["name"] or token["name2"] or "").lower()
         closes = bool(token["close"] or token["close2"])
+        rest = token["rest"] or token["rest2"] or ""
+        empty = xml and rest.endswith("/")
         if name == "a":
-            in_link = 0 if closes else 1
+            in_link = 0 if closes or empty else 1
         elif name in ("br", "td", "th", "img", "input"):
             parts.append(" ")
         if name in BLOCKS or name in _NESTED:
             end_block()
-            linked, heading, marked = 0, name[0] == "h" and name[1:].isdigit() and not closes, False
-            rest = token["rest"] or token["rest2"] or ""
+            linked, heading, marked = 0, name[0] == "h" and name[1:].isdigit() and not (closes or empty), False
             if closes:
                 depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
                 if depth:
                     del open_elements[depth:]
-            elif name in _NESTED:
+            elif name in _NESTED and not empty:
                 open_elements.append(_hints(name, rest, open_elements[-1]))
             marked = "data-main" in rest
     parts.append(html[at:])
