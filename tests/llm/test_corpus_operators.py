@@ -212,6 +212,16 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score(docs, model).where("toxicity between 0 and 1").count() == docs.count() and toxicity.score(empty, model).count() == 0
 
 
+def test_toxicity_windows_hold_every_short_expression_whole():
+    text = pa.array([" ".join(words(n)) for n in (500, 33, 17, 0)])
+    (_, _, data, offsets), = toxicity.words.text_slices(text, 1 << 20)
+    w, _ = toxicity.word_slots(data, offsets)
+    start, n, row = toxicity._windows(w)
+    for r in range(len(text)):
+        for at in range(w.first[r], w.first[r + 1] - 16):
+            assert ((row == r) & (start <= at) & (at + 17 <= start + n)).any()
+
+
 def test_quality_grades_are_ordered(spark, docs, empty):
     rows = [(" ".join(words(80) if g == 2 else words(40) + ["###"] * 40 if g == 1 else ["###"] * 80), g) for g in [0, 1, 2] * 60]
     grader = quality.train(pa.table({"text": [t for t, _ in rows[:120]], "label": [g for _, g in rows[:120]]}))

@@ -24,7 +24,7 @@ from tickstream.llm import words
 from tickstream.llm.learning import labelled_sample
 
 SAMPLE = 4_000
-LENGTH, STEP = 32, 24
+LENGTH, STEP = 32, 16
 PREFIXES = (4, 5, 6, 7, 8)
 SLOTS = 1 << 18
 HIDDEN, ATTENTION = 8, 6
@@ -206,8 +206,8 @@ def score(docs: DataFrame, model: tuple[np.ndarray, Parameters], text_col: str =
     """Adds ``toxicity``, the probability that the text is toxic, to every row.
 
     All words of all texts are read, in windows of ``LENGTH`` words that overlap
-    by a quarter.  A null or empty text gets the score of an empty window.  A column
-    of that name is replaced.
+    by half, so any expression of up to 17 words is whole in one of them.  A null or
+    empty text gets the score of an empty window.  A column of that name is replaced.
     """
     rows = docs.drop("toxicity")
     sent = docs.sparkSession.sparkContext.broadcast(model)
