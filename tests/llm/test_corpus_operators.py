@@ -222,6 +222,14 @@ def test_toxicity_windows_hold_every_short_expression_whole():
             assert ((row == r) & (start <= at) & (at + 17 <= start + n)).any()
 
 
+def test_toxicity_training_searches_all_windows(monkeypatch):
+    searched = []
+    logits = toxicity._logits
+    monkeypatch.setattr(toxicity, "_logits", lambda p, inputs, start, n: searched.append(set(start.tolist())) or logits(p, inputs, start, n))
+    toxicity.train(pa.table({"text": [" ".join(words(320)) for _ in range(10)], "label": [0, 1] * 5}), rounds=3)
+    assert searched == [{320 * text + at for text in range(10) for at in range(0, 304, 16)}] * 2
+
+
 def test_quality_grades_are_ordered(spark, docs, empty):
     rows = [(" ".join(words(80) if g == 2 else words(40) + ["###"] * 40 if g == 1 else ["###"] * 80), g) for g in [0, 1, 2] * 60]
     grader = quality.train(pa.table({"text": [t for t, _ in rows[:120]], "label": [g for _, g in rows[:120]]}))

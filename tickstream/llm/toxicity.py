@@ -156,8 +156,9 @@ def _inputs(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
 def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
     """Fits the log-odds tables and the network to a table of ``text`` and ``label`` (0 or 1).
 
-    Each round finds the worst window of every text, among the four with the
-    strongest words, and steps along the gradient of the logistic loss there.  Without labels of both kinds every score is low.
+    Each round finds the worst of all windows of every text and steps along the
+    gradient of the logistic loss there; the first round takes the window with the
+    strongest word.  Without labels of both kinds every score is low.
     """
     parts = [(word_slots(data, offsets)) for _, _, data, offsets in words.text_slices(sample["text"], 1 << 40)]
     label = sample["label"].to_numpy().astype(np.float32)
@@ -177,15 +178,11 @@ def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
     p = _start(kinds)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
     strength = np.array([inputs[s : s + m].max(1).max() if m > 0 else 0.0 for s, m in zip(start, n, strict=True)], np.float32)
-    order = np.lexsort((-strength, row))
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    strong = order[place < 4]
-    strength, row = strength[strong], row[strong]
     rng, step = np.random.default_rng(11), 0
     for r in range(rounds):
         if r:
-            strength = _logits(p, inputs, start[strong], n[strong])
-        worst = strong[np.lexsort((-strength, row))[np.searchsorted(row, np.arange(len(label)))]]
+            strength = _logits(p, inputs, start, n)
+        worst = np.lexsort((-strength, row))[np.searchsorted(row, np.arange(len(label)))]
         for _ in range(60):
             docs = rng.permutation(len(worst))[:256]
             win = worst[docs]
