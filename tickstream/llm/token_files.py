@@ -22,35 +22,33 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from tickstream.llm import words
-from tickstream.llm.byte_bpe import PATTERN
 from tickstream.session import work_dir
 
-CACHED = 400_000
+#: Chunks that a worker remembers; beyond, it starts anew.
+CACHED = 2_000_000
 _CHUNK_BASE = 0xC2B2AE3D27D4EB4F
 _BLANK = words.byte_set((0x09, 0x0D), (0x20, 0x20))
+_LETTER = words.byte_set((0x41, 0x5A), (0x61, 0x7A))
 _PART = "part int, docs long, tokens long"
 
 
-def _byte_letters() -> dict[int, str]:
-    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else 256 and up."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = (b for b in range(256) if b not in printable)
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class BatchEncoder:
-    """Encodes many texts at once and keeps the ids of frequent chunks."""
+    """Encodes many texts at once and keeps the ids of the chunks it has seen.
+
+    Known chunks lie in arrays sorted by their hash, so a batch looks up all of its
+    distinct chunks at once and only new ones reach the tokenizer, in one call.
+    """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -60,19 +58,37 @@ class BatchEncoder:
         self.by_chunk = (
             parts.get("normalizer") is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
         )
-        self.letters = str.maketrans(_byte_letters())
-        self.split = regex.compile(PATTERN).findall
-        self.chunks: dict[int, np.ndarray] = {}
-        self.pieces: dict[str, list[int]] = {}
-
-    def _piece(self, piece: str) -> list[int]:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = [t.id for t in self.tokenizer.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
-            if len(self.pieces) >= CACHED:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.start, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks, one after the other, and their numbers.
+
+        A plain word is one piece for the model, which then needs no splitting; it writes a space as ``Ġ``.
+        """
+        tokenize = self.tokenizer.model.tokenize
+        ids = [[t.id for t in tokenize(c.replace(" ", "Ġ"))] if c.isascii() and c[c[0] == " " :].isalpha() else None for c in chunks]
+        others = [i for i, found in enumerate(ids) if found is None]
+        encoded = self.tokenizer.encode([chunks[i] for i in others], is_pretokenized=True, add_special_tokens=False)
+        ends = np.cumsum(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(others))).tolist()
+        flat = encoded.ids
+        for i, start, end in zip(others, [0, *ends], ends, strict=False):
+            ids[i] = flat[start:end]
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())), size
+
+    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+        """Encodes new chunks and files their ids under their keys."""
+        ids, size = self._encode_chunks(chunks)
+        start = len(self.ids) + np.cumsum(size) - size
+        order = np.argsort(keys)
+        at = np.searchsorted(self.keys, keys[order])
+        self.ids = np.concatenate((self.ids, ids))
+        self.keys, self.start, self.size = (
+            np.insert(old, at, new[order]) for old, new in ((self.keys, keys), (self.start, start), (self.size, size))
+        )
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts that ``offsets`` marks in ``data``, and the number of ids of each text."""
@@ -85,34 +101,32 @@ class BatchEncoder:
         if not len(start):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         codes, distinct = pd.factorize(words.hash_ranges(words._BYTE_VALUES[data], start, end, _CHUNK_BASE))
-        first = np.empty(len(distinct), np.int64)
-        first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
-        raw, known, parts = data.tobytes(), self.chunks, []
-        for key, a, b in zip(distinct.tolist(), start[first].tolist(), end[first].tolist(), strict=True):
-            ids = known.get(key)
-            if ids is None:
-                ids = [i for piece in self.split(raw[a:b].decode()) for i in self._piece(piece)]
-                if len(known) >= CACHED:
-                    known.clear()
-                known[key] = ids
-            parts.append(ids)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat = np.fromiter((i for ids in parts for i in ids), np.uint32, int(sizes.sum()))
-        n = sizes[codes]
+        if len(self.keys) > CACHED:
+            self._forget()
+        at = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != distinct) if len(self.keys) else np.arange(len(distinct))
+        if len(new):
+            first = np.empty(len(distinct), np.int64)
+            first[codes[::-1]] = np.arange(len(codes) - 1, -1, -1)
+            raw = data.tobytes()
+            self._learn(distinct[new], [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist(), strict=True)])
+            at = np.searchsorted(self.keys, distinct)
+        known = at[codes]
+        n = self.size[known]
         ends = np.cumsum(n)
-        take = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - n), n)
+        take = np.arange(ends[-1]) + np.repeat(self.start[known] - (ends - n), n)
         totals = np.concatenate(([0], ends))[np.searchsorted(start, offsets)]
-        return flat[take], np.diff(totals)
+        return self.ids[take], np.diff(totals)
 
 
 def _chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cuts texts where a white space follows a character that surely is none."""
+    """Cuts texts where a white space follows a character that surely is none, and where a word of ASCII letters ends."""
     blank = _BLANK[data]
     cut = np.zeros(len(data) + 1, bool)
     unsure = blank | ((data >= 0x1C) & (data <= 0x1F))
     unsure[1:] |= (data[1:] >= 0x80) & (data[:-1] == 0xC2)  # no-break space and next line
     unsure[2:] |= (data[2:] >= 0x80) & (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)  # the other wide spaces
-    cut[1:-1] = blank[1:] & ~unsure[:-1]
+    cut[1:-1] = (blank[1:] & ~unsure[:-1]) | (_LETTER[data[:-1]] & ~_LETTER[data[1:]] & (data[1:] < 0x80))
     cut[offsets] = True
     at = np.flatnonzero(cut)
     return at[:-1], at[1:]
