@@ -119,13 +119,19 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
 
 
+def row_key(row_id: Column, text_digest: Column) -> Column:
+    """A row's id and text as one string that is never null, so that a join and a grouping by it share one shuffle."""
+    return F.concat_ws(":", row_id.cast("long").cast("string"), text_digest.cast("string"))
+
+
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
-    """The input rows without copies: one row stays of each group of equal texts, with all its columns."""
-    stays = find_copies(docs, id_col, text_col, keep).where("kept").select(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha"))
+    """The input rows without copies: one row stays of each group of equal texts, with all its columns.
+
+    Of rows equal in id and text, any one may stay, whatever their other columns.
+    """
+    stays = find_copies(docs, id_col, text_col, keep).where("kept").select(row_key(F.col(id_col), F.col("text_sha256")).alias("__row"))
     sha = F.sha2(F.coalesce(docs[text_col], F.lit("")), 256)
-    marked = docs.withColumns({"__key_id": docs[id_col].cast("long"), "__key_sha": sha})
-    joined = marked.join(stays, marked["__key_id"].eqNullSafe(stays["__id"]) & (marked["__key_sha"] == stays["__sha"]), "left_semi")
-    return joined.dropDuplicates(["__key_id", "__key_sha"]).drop("__key_id", "__key_sha")
+    return docs.withColumn("__row", row_key(docs[id_col], sha)).join(stays, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

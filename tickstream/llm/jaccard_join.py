@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import words
 from tickstream.llm.components import connected_components
+from tickstream.llm.exact_dedup import row_key
 from tickstream.llm.steps import write_step
 from tickstream.session import work_dir
 
@@ -302,11 +303,13 @@ def _links(candidates: DataFrame, members: DataFrame, owners: DataFrame, texts:
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; see ``find_near_copies``."""
-    stays = find_near_copies(docs, n_words, percent).where("stays").select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"))
-    marked = docs.withColumn("__text", F.xxhash64(F.coalesce(docs["text"], F.lit(""))))
-    kept = marked.join(stays, marked["doc_id"].cast("long").eqNullSafe(stays["__id"]) & (marked["__text"] == stays["__hash"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "__text"]).drop("__text")
+    """The rows of ``docs`` that stay, with all their columns; see ``find_near_copies``.
+
+    Of rows equal in id and text, any one may stay, whatever their other columns.
+    """
+    stays = find_near_copies(docs, n_words, percent).where("stays").select(row_key(F.col("doc_id"), F.col("text_hash")).alias("__row"))
+    text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
+    return docs.withColumn("__row", row_key(docs["doc_id"], text_hash)).join(stays, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, where: Column, most: int, id_col: str = "doc_id", text_col: str = "text") -> pa.Table:
-    """At most ``most`` labelled texts, on the driver: columns ``text`` and ``label``.
+#: Bytes of text that a sample may have; a single text may have a hundredth of it.
+SAMPLE_BYTES = 32 << 20
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: Column, where: Column, most: int, most_bytes: int = SAMPLE_BYTES, id_col: str = "doc_id", text_col: str = "text"
+) -> pa.Table:
+    """At most ``most`` labelled texts of ``most_bytes`` in all, on the driver: columns ``text`` and ``label``.
 
     Rows are taken in the order of a hash of their id, so the sample is spread
     evenly and the same in every run.  Rows with a null id or label are left out;
@@ -17,4 +23,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, where: Co
     chosen = labels.where(where).select(labels[id_col].alias("id"), label.alias("label")).where("id is not null and label is not null")
     chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(most)
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
-    return texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "text").select("text", "label").toArrow()
+    short = texts.where(F.octet_length("text") <= most_bytes // 100).join(F.broadcast(chosen), "id")
+    # The window sees the chosen rows only, so it needs no partitions.
+    total = F.sum(F.octet_length("text").cast("long")).over(Window.partitionBy(F.lit(0)).orderBy(F.xxhash64("id"), "text").rowsBetween(Window.unboundedPreceding, 0))
+    return short.withColumn("total", total).where(F.col("total") <= most_bytes).orderBy("total").select("text", "label").toArrow()

@@ -47,13 +47,13 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     begins = words.hash_ranges(values, w.start, np.minimum(w.end, w.start + 3), words._SECOND_BASE)
     repeats = np.zeros(len(w), np.uint64)
     repeats[1:] = (w.hash[1:] == w.hash[:-1]) & (w.row[1:] == w.row[:-1])
-    slots = np.concatenate([w.hash, ends, begins, words.mix(repeats + np.uint64(5))]) & np.uint64(SLOTS - 2)
+    slots = np.concatenate([w.hash, ends, begins, words.mix(repeats + np.uint64(5))]) % np.uint64(SLOTS - 1)
     n = np.maximum(np.diff(w.first), 1)
     known = np.arange(len(offsets) - 1)  # the last slot tells how many words recur in the text
     distinct = np.bincount(np.unique(np.stack((w.row, w.hash.view(np.int64)), 1), axis=0)[:, 0], minlength=len(known)) if len(w) else np.zeros(len(known))
     slots = np.concatenate((slots.astype(np.int64), np.full(len(known), SLOTS - 1)))
     rows = np.concatenate((np.tile(w.row, 4), known))
-    return slots, rows, np.concatenate((np.tile(1 / n[w.row], 4), 1 - distinct / n))
+    return slots, rows, np.concatenate((np.tile(1 / n[w.row], 4), np.where(np.diff(w.first) > 0, 1 - distinct / n, 0)))
 
 
 def train(sample: pa.Table, steps: int = STEPS) -> Grader:

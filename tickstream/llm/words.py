@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _BLOCK = 1 << 18
 _BYTE_VALUES = np.random.default_rng(20260310).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BYTE_BASE = 0x9E3779B97F4A7C13
