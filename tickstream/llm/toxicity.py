@@ -213,7 +213,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, Parameters], text_col: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, p = sent.value
         for batch in batches:
-            for a, b, data, offsets in words.text_slices(batch.column(names.index(text_col)), 2 << 20):
+            for a, b, data, offsets in words.text_slices(batch.column(names.index(text_col)), 1 << 20):
                 w, slots = word_slots(data, offsets)
                 start, n, row = _windows(w)
                 worst = np.maximum.reduceat(_logits(p, _inputs(table, slots), start, n), np.searchsorted(row, np.arange(b - a)))
