@@ -17,6 +17,9 @@ CASES = [
     (TRADE + "}", 0),
     (TRADE + "," + TRADE, 0),
     (TRADE[:-1] + ',"tag":"eth"}', 1),
+    (TRADE.replace('"tag"', '"keys":["a"] , "tag"'), 1),
+    (TRADE + '],"m":[' + TRADE, 0),
+    (TRADE + '] , "x":[1', 0),
     (TRADE.replace("00Z", "00Z\\n"), 1),
 ]
 
@@ -35,7 +38,7 @@ def test_time_text_with_a_line_break_is_no_time(spark):
 
 def test_frames_are_published_unchanged(spark):
     good = ['{"a":1,"a":2}', '{"n":123456789012345678901234567890123456789012}', " [] ", '"ping"', "17"]
-    bad = ['{"a":1} trailing', "[] []", '{"a":1}}', "pong", '{"a":']
+    bad = ['{"a":1}],"x":[1', '1],"m":[2', '{"a":1} trailing', "[] []", '{"a":1}}', "pong", '{"a":']
     df = spark.createDataFrame([(i, "t", None, f) for i, f in enumerate(good + bad)], "frame_id long, tag string, received_at timestamp, frame string")
     assert {r.value for r in frames.frames_to_envelopes(df).collect()} == {'{"tag":"t","data":' + f.strip() + "}" for f in good}
     assert {r.frame_id for r in frames.frame_rejects(df).collect()} == set(range(len(good), len(good + bad)))

@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt"
-
 STRICT_JSON = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -28,7 +26,8 @@ STRICT_JSON = {
 
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 JSON_SPACE = " \t\n\r"
-_OBJECT_START = r"^[ \t\n\r]*\{"
+# An array that ends and is followed by a key.  Only a text with one could close the array it is read in.
+_AFTER_ARRAY = r"\][ \t\n\r]*,[ \t\n\r]*\""
 
 
 def utf8_text(raw: Column) -> Column:
@@ -36,17 +35,6 @@ def utf8_text(raw: Column) -> Column:
     return F.when(F.is_valid_utf8(raw), raw.cast("string"))
 
 
-def from_json_flagged(text: Column, schema: T.StructType) -> Column:
-    """``from_json`` that also returns the raw text in ``_corrupt`` when any part failed.
-
-    A record is flagged both when it is not JSON and when one of its fields
-    has the wrong type; ``is_json_object`` tells the two apart.
-    """
-    flagged = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    options = dict(STRICT_JSON, columnNameOfCorruptRecord=CORRUPT)
-    return F.from_json(text, flagged, options)
-
-
 def parse_strict(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, STRICT_JSON)
 
@@ -56,24 +44,37 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
 
 
-_WRAPPED = T.StructType([T.StructField("m", T.ArrayType(T.StringType())), T.StructField("end", T.LongType())])
-
-
-def is_json_text(text: Column) -> Column:
-    """True when the whole text is one JSON value of any kind; surrounding white space is allowed.
+def read_whole(text: Column, schema: T.DataType) -> Column:
+    """Reads ``text`` as one value of ``schema``, together with what ``is_whole`` needs to check that it is one.
 
     The JSON reader stops after the first value, so the text is read inside an
     array that a known number follows: text after the value would break or
-    lengthen the array.  Repeated keys are valid JSON.
+    lengthen the array.  The value is ``["m"][0]`` of the result.  Select the result
+    as a column of its own, so that each text is read once.
     """
-    size = F.length(text)
-    wrapped = F.from_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":'), size.cast("string"), F.lit("}")), _WRAPPED, STRICT_JSON)
-    return F.coalesce((F.size(wrapped["m"]) == 1) & (wrapped["end"] == size), F.lit(False))
+    wrapped = T.StructType([T.StructField("m", T.ArrayType(schema)), T.StructField("end", T.LongType())])
+    return F.from_json(F.concat(F.lit('{"m":['), text, F.lit('],"end":'), F.octet_length(text).cast("string"), F.lit("}")), wrapped, STRICT_JSON)
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the whole text is one JSON object."""
-    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_json_text(text)
+_END = T.StructType([T.StructField("end", T.LongType())])
+
+
+def is_whole(read: Column, text: Column) -> Column:
+    """True when the whole text was one JSON value; surrounding white space is allowed, and repeated keys are valid JSON.
+
+    A text can only pass wrongly by closing the array itself and going on with
+    another key.  The few texts that hold such a place are read once more as the
+    value of a key, where a closing bracket too many is an error.
+    """
+    size = F.octet_length(text)
+    as_value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":'), size.cast("string"), F.lit("}")), _END, STRICT_JSON)
+    stays_inside = F.when(text.rlike(_AFTER_ARRAY), as_value["end"] == size).otherwise(F.lit(True))
+    return F.coalesce((F.size(read["m"]) == 1) & (read["end"] == size) & stays_inside, F.lit(False))
+
+
+def is_json_text(text: Column) -> Column:
+    """True when the whole text is one JSON value of any kind."""
+    return is_whole(read_whole(text, T.StringType()), text)
 
 
 def is_blank(text: Column) -> Column:

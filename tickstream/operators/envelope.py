@@ -18,11 +18,10 @@ from pyspark.sql import types as T
 
 from tickstream import schemas
 from tickstream.functions.json import (
-    CORRUPT,
-    from_json_flagged,
-    is_json_object,
+    is_whole,
     json_string,
     parse_strict,
+    read_whole,
     utf8_text,
 )
 from tickstream.functions.time import parse_iso_instant
@@ -44,21 +43,34 @@ _RAW_ELEMENTS = T.StructType(
 )
 
 
-def element_array(text: Column, parsed: Column, retry: Column | None = None) -> Column:
+def element_array(text: Column, message: Column) -> Column:
     """The record's element array, one struct per element (NULL for a non-object element).
 
     Spark's reader drops the whole array when one element is not an object.
-    A record whose array came back NULL is read again element by element when
-    ``retry`` holds for it, so the other elements still count; by default that
-    is when ``from_json_flagged`` flagged the record.  ``coalesce`` evaluates
-    the second reading only for those records.
+    A frame whose array came back NULL is read again element by element, so the
+    other elements still count; ``coalesce`` evaluates that only for those frames.
     """
     one_by_one = F.transform(
         parse_strict(text, _RAW_ELEMENTS)["data"]["data"], lambda raw: parse_strict(raw, schemas.ELEMENT)
     )
-    if retry is None:
-        retry = parsed[CORRUPT].isNotNull()
-    return F.coalesce(parsed["data"]["data"], F.when(retry, one_by_one))
+    return F.coalesce(message["data"]["data"], F.when(message["data"].isNotNull(), one_by_one))
+
+
+def read_records(records: DataFrame, *keep: str) -> DataFrame:
+    """Reads each record's value once: the columns ``keep``, ``_text`` and ``_read`` (see ``functions.json.read_whole``).
+
+    Further steps test and unfold the message inside generators, not in filters:
+    a filter would be pushed below this projection and read each record again.
+    """
+    texts = records.select(*keep, utf8_text(F.col("value")).alias("_text"))
+    return texts.select(*keep, "_text", read_whole(F.col("_text"), schemas.ENVELOPE).alias("_read"))
+
+
+def _message() -> tuple[Column, Column, Column]:
+    """Text, message and validity of a record of ``read_records``; only a record that is one JSON object is valid."""
+    text, read = F.col("_text"), F.col("_read")
+    message = read["m"][0]
+    return text, message, message.isNotNull() & is_whole(read, text)
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
@@ -74,17 +86,10 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
 def _envelopes(records: DataFrame, keep=None) -> DataFrame:
     """Envelope fields of valid JSON-object records; ``keep`` narrows to those passing a test.
-
-    The record is parsed once in a projection; the validity test (and
-    ``keep``) sit inside a generator that yields the row or nothing, so no
-    filter is pushed below the parse to evaluate it a second time.
     """
     pos = _position_cols(records)
-    parsed = records.select(*pos, utf8_text(F.col("value")).alias("_text")).select(
-        *pos, "_text", from_json_flagged(F.col("_text"), schemas.ENVELOPE).alias("_m")
-    )
-    m = F.col("_m")
-    n = F.size(element_array(F.col("_text"), m))
+    text, m, valid = _message()
+    n = F.size(element_array(text, m))
     table, action = json_string(m["data"]["table"]), json_string(m["data"]["action"])
     row = F.struct(
         json_string(m["tag"]).alias("tag"),
@@ -92,10 +97,8 @@ def _envelopes(records: DataFrame, keep=None) -> DataFrame:
         action.alias("action"),
         F.when(n >= 0, n).alias("n_elements"),
     )
-    cond = is_json_object(F.col("_text"))
-    if keep is not None:
-        cond = cond & keep(table, action)
-    return parsed.select(*pos, F.inline(F.when(cond, F.array(row))))
+    cond = valid if keep is None else valid & keep(table, action)
+    return read_records(records, *pos).select(*pos, F.inline(F.when(cond, F.array(row))))
 
 
 def is_insert(channel: Column, action: Column, channels: Sequence[str] | None = None) -> Column:
@@ -129,17 +132,11 @@ def extract_trades(
     deduplicated.  With ``keep_source`` the record's ``tag`` and ``channel``
     come along for subscription checks.
     """
-    msg = records.select(utf8_text(F.col("value")).alias("_text")).select(
-        "_text", parse_strict(F.col("_text"), schemas.ENVELOPE).alias("m")
-    )
-    m = F.col("m")
-    text = F.col("_text")
-    # The insert test sits inside the generator rather than in a filter: a
-    # filter would be pushed below the projection and parse each record twice.
+    msg = read_records(records)
+    text, m, valid = _message()
     table = json_string(m["data"]["table"])
-    is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & is_json_object(text)
-    # Only an insert whose element array came back NULL is read again.
-    element_col = element_array(text, m, retry=is_wanted)
+    is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & valid
+    element_col = element_array(text, m)
     source = ["tag", "channel"] if keep_source else []
     if keep_source:
         # Tag and channel travel inside the generated rows, so filters inferred
@@ -162,6 +159,35 @@ def extract_trades(
     )
 
 
+# Where an element stands in the topic: append order, then its place in the record's array.
+ELEMENT_ORDER = ["record_ts", "kafka_partition", "record_offset", "element_index"]
+
+
+def channel_elements(records: DataFrame, channel: str, actions: Sequence[str]) -> DataFrame:
+    """Every element of one channel's messages with its place in the topic (``ELEMENT_ORDER``) and the record's ``action``.
+
+    The fields have the forms of ``extract_trades``, else they are NULL; no element is left out.
+    """
+    position = ELEMENT_ORDER[:-1]
+    text, m, valid = _message()
+    action = json_string(m["data"]["action"])
+    wanted = (json_string(m["data"]["table"]) == channel) & action.isin(list(actions)) & valid
+    placed = F.transform(
+        element_array(text, m), lambda e, i: F.struct(i.alias("element_index"), action.alias("action"), e.alias("e"))
+    )
+    elements = read_records(records, *position).select(*position, F.inline(F.when(wanted, placed)))
+    return elements.select(
+        *ELEMENT_ORDER,
+        "action",
+        json_string(F.col("e.symbol")).alias("symbol"),
+        F.col("e.id").alias("id"),
+        json_string(F.col("e.side")).alias("side"),
+        F.col("e.size").alias("size"),
+        F.col("e.price").alias("price"),
+        parse_iso_instant(F.col("e.timestamp")).alias("timestamp"),
+    )
+
+
 def extract_true_trades(records: DataFrame) -> DataFrame:
     """Trade rows of the trade channel only, without order-book and liquidation inserts."""
     return extract_trades(records, channels=[TRADE_CHANNEL])
@@ -181,16 +207,13 @@ def feed_rejects(records: DataFrame) -> DataFrame:
     array of rejects per record and one ``inline`` expands it, so the feed is
     read and parsed once.
     """
-    text = utf8_text(F.col("value"))
-    parsed = records.select(*POSITION, "value", text.alias("_text")).withColumn(
-        "_m", from_json_flagged(F.col("_text"), schemas.ENVELOPE)
-    )
-    m = F.col("_m")
+    parsed = read_records(records, *POSITION, "value")
+    text, m, valid = _message()
     table, action = json_string(m["data"]["table"]), json_string(m["data"]["action"])
-    elements = element_array(F.col("_text"), m)
+    elements = element_array(text, m)
     record_reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~is_json_object(F.col("_text")), F.lit("not_json"))
+        .when(~valid, F.lit("not_json"))
         .when(m["data"].isNull() | table.isNull() | action.isNull(), F.lit("no_channel"))
         .when(table == INSTRUMENT, F.lit("instrument"))
         .when(action != INSERT, F.lit("not_insert"))

@@ -9,7 +9,9 @@ bucket and partition, not its raw trades.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE = "1 minute"
@@ -88,6 +90,41 @@ def hour_rollup(trades: DataFrame, lateness: str | None = None) -> DataFrame:
     return rollup(trades, HOUR, lateness)
 
 
+def candles(trades: DataFrame, order: Sequence[str], duration: str = MINUTE) -> DataFrame:
+    """Opening, highest, lowest and closing price and the volume per (symbol, ``duration`` bucket).
+
+    ``order`` names the columns that put trades of one instant in order.  The
+    first and last trade are the least and greatest row of (time, order, price),
+    so they are found by the same two-phase aggregate as the sums, and no
+    symbol's trades are ever sorted or gathered in one task.
+    """
+    placed = F.struct("timestamp", *order, "price")
+    return (
+        trades.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("symbol", F.window("timestamp", duration).alias("bucket"))
+        .agg(
+            F.min(placed)["price"].alias("open"),
+            F.max("price").alias("high"),
+            F.min("price").alias("low"),
+            F.max(placed)["price"].alias("close"),
+            F.sum(notional(F.col("size"), F.col("price"))).alias("trades_volume"),
+        )
+        .select("symbol", F.col("bucket.start").alias("timestamp"), "open", "high", "low", "close", "trades_volume")
+    )
+
+
+def rolling_totals(buckets: DataFrame, span_s: int) -> DataFrame:
+    """Each rollup row with the totals of its symbol over the ``span_s`` seconds that end with its bucket.
+
+    Buckets without trades have no row and add nothing.  The window orders a symbol's
+    buckets, whose number the clock bounds, and not its trades.
+    """
+    span = Window.partitionBy("symbol").orderBy(F.unix_seconds("timestamp")).rangeBetween(1 - span_s, 0)
+    return buckets.select(
+        "symbol", "timestamp", F.sum("total_trades").over(span).alias("total_trades"), F.sum("trades_volume").over(span).alias("trades_volume")
+    )
+
+
 def floor_to_hour(ts: Column) -> Column:
     """Start of the UTC hour holding ``ts``, whatever the session zone."""
     return F.window(ts, HOUR).start

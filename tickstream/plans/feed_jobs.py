@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.functions.time import to_utc
 from tickstream.operators import checks, documents, envelope, quotes, reports, rollups, subscriptions
+from tickstream.operators import order_book as order_books
 from tickstream.plans import settings
 from tickstream.session import checkpoint_root, use_utc, work_dir
 from tickstream.sources import store, tables
@@ -297,3 +298,34 @@ def report_consistency_check(spark: SparkSession, data_dir: str, as_of=settings.
         reports.hourly_volume(hours, as_of, settings.REPORT_HOURS),
         shared,
     )
+
+
+# ---- charts and order books ------------------------------------------------------------------
+
+
+def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price with the volume of each symbol and minute, from the trade channel."""
+    trades = envelope.channel_elements(_feed(spark, data_dir), envelope.TRADE_CHANNEL, [envelope.INSERT])
+    return rollups.candles(trades.where("size is not null and price is not null"), envelope.ELEMENT_ORDER)
+
+
+def rolling_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades and volume of each symbol over the 24 hours up to every minute with trades."""
+    return rollups.rolling_totals(_minutes(spark, data_dir), span_s=24 * 3600)
+
+
+def _book_changes(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The feed's order-book changes, parsed once into the job's folder for the steps that each read them."""
+    path = f"{work_dir(spark, job)}/changes"
+    order_books.book_changes(_feed(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's order book as it stands when the feed ends."""
+    return order_books.order_book(_book_changes(spark, data_dir, "order_book"))
+
+
+def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best bid and best ask of every symbol at the end of each minute in which its book was addressed."""
+    return order_books.top_of_book(_book_changes(spark, data_dir, "top_of_book"))
