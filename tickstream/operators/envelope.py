@@ -123,6 +123,7 @@ def extract_trades(
     records: DataFrame,
     channels: Sequence[str] | None = None,
     keep_source: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Trade rows: one per element of an insert message that has a size and a price.
 
@@ -130,9 +131,9 @@ def extract_trades(
     are dropped; zero and negative values stay.  Symbol and side are kept
     exactly as sent, and a NULL symbol or timestamp is kept.  Nothing is
     deduplicated.  With ``keep_source`` the record's ``tag`` and ``channel``
-    come along for subscription checks.
+    come along for subscription checks; ``keep`` names columns of ``records`` to carry along.
     """
-    msg = read_records(records)
+    msg = read_records(records, *keep)
     text, m, valid = _message()
     table = json_string(m["data"]["table"])
     is_wanted = is_insert(table, json_string(m["data"]["action"]), channels) & valid
@@ -145,10 +146,11 @@ def extract_trades(
             element_col,
             lambda e: F.struct(json_string(m["tag"]).alias("tag"), table.alias("channel"), e.alias("e")),
         )
-        elements = msg.select(F.inline(F.when(is_wanted, tagged)))
+        elements = msg.select(*keep, F.inline(F.when(is_wanted, tagged)))
     else:
-        elements = msg.select(F.explode(F.when(is_wanted, element_col)).alias("e"))
+        elements = msg.select(*keep, F.explode(F.when(is_wanted, element_col)).alias("e"))
     return elements.where(F.col("e.size").isNotNull() & F.col("e.price").isNotNull()).select(
+        *keep,
         *source,
         json_string(F.col("e.symbol")).alias("symbol"),
         F.col("e.id").alias("id"),
