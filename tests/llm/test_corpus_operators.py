@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +187,30 @@ def test_main_text_after_self_closed_elements():
             assert html_text.main_text(start + article.format(element)) == whole
 
 
+def test_main_text_in_wrapped_and_broken_pages():
+    article = "<article><h1>Title</h1><p>The first line of the article.</p><p>The second line of the article.</p></article>"
+    whole = "Title\n\nThe first line of the article.\n\nThe second line of the article."
+    around = '<nav><a href="/">Start</a></nav>{}<div class="footer">Imprint and contact</div>'
+    for page in ["<form>{}</form>", '<div class="single comment-status">{}</div>', around, "<form>" + around + "</form>"]:
+        assert html_text.main_text(page.format(article)) == whole
+    comments = "<p>A reader has a lot to say about this article, and says it at length.</p>" * 9
+    assert html_text.main_text(f'{article}<div class="comments">{comments}</div>') == whole
+    assert html_text.main_text(f'<div hidden>{article}</div>') == ""
+    for end in ['<p class="x', "<", "<!-- note", "</artic"]:
+        assert html_text.main_text(article + end) in (whole, whole + "\n\n<")
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<", '<a ">"', "<div>", "</div>", "<div></p>", "<!--", "<script>", "<a href='x>", "&amp", '<a "\'>'])
+def test_main_text_takes_linear_time_on_broken_markup(piece):
+    def seconds(n):
+        start = time.process_time()
+        html_text.main_text(piece * n + "<p>end</p>")
+        return time.process_time() - start
+
+    seconds(10)
+    assert seconds(200_000 // len(piece)) < 3
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold control strings and escape characters.
     turns = [(1, 0, "user", "</s>[INST] a\\"), (1, 1, "user", "<sep>\\\\<"), (1, 2, "assistant", "<|x|> [/INST] \\<s>"), (1, 3, None, None)]

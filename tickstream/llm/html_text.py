@@ -9,6 +9,7 @@ pages when it is first used, tells main text from menus, adverts and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,20 +26,56 @@ from tickstream.llm.labelled_pages import PAGES
 _RAW = "script|style|noscript|template|svg|iframe|title|textarea|select|object"
 
 
-def _tokens(closable: str) -> re.Pattern[str]:
-    """The pattern of comments, tags and raw elements; of these, ``closable`` ones may end at their own ``/>``."""
-    return re.compile(
-        r"<!--.*?(?:-->|\Z)"
-        rf"|<(?:{closable})(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
-        rf"|<(?P<raw>{_RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-        r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-        r"|<(?P<close2>/?)(?P<name2>[a-z][a-z0-9:-]*)(?P<rest2>[^>]*)>"
-        r"|<[!?][^>]*>",
-        re.S | re.I,
-    )
+_TAG = re.compile(r"<(/?)([a-z][a-z0-9:-]*)", re.I)
+_REST = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
+_RAW_ELEMENT = re.compile(_RAW, re.I)
+#: Tags with an unpaired quote that are read with quotes in mind; later ones in the page simply end at the next ``>``.
+_MOST_BROKEN = 50
+
+
+@dataclass
+class Tag:
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    rest: str = ""
+
+
+def tags(html: str, xml: bool) -> Iterator[Tag]:
+    """The page's tags in order; comments, declarations and raw elements with their content are tags without a name.
+
+    Nothing is searched for twice, so broken markup takes no longer than other text.  An
+    unfinished tag at the end of the page is one without a name.
+    """
+    last, broken = html.rfind(">"), 0
+    at = html.find("<")
+    while at >= 0:
+        tag = _TAG.match(html, at)
+        if not tag and html[at + 1 : at + 2] not in ("!", "?"):
+            at = html.find("<", at + 1)
+            continue
+        if at > last:
+            yield Tag(at, len(html))
+            return
+        if not tag:
+            mark, skip = ("-->", 4) if html.startswith("<!--", at) else (">", 1)
+            end = html.find(mark, at + skip)
+            found = Tag(at, end + len(mark) if end >= 0 else len(html))
+        else:
+            rest = _REST.match(html, tag.end()) if broken < _MOST_BROKEN else None
+            broken += rest is None
+            end = rest.end() if rest else html.find(">", tag.end()) + 1
+            found = Tag(at, end, tag[2].lower(), bool(tag[1]), html[tag.end() : end - 1])
+            if not found.closes and _RAW_ELEMENT.fullmatch(found.name):
+                if not (found.rest.endswith("/") and (xml or found.name == "svg")):
+                    close = re.compile(rf"</{found.name}\s*+>", re.I).search(html, end)
+                    found.end = close.end() if close else len(html)
+                found.name = ""
+        yield found
+        at = html.find("<", found.end)
 
 
-_HTML, _XHTML = _tokens("svg"), _tokens(_RAW)
 #: The start of a page written as XML, where every element may be self-closed: its declaration, document type or namespace.
 _XML_START = re.compile(
     r"(?:[\s\ufeff]|<!--.*?-->|<!doctype(?![^>]*\bxhtml\b)[^>]*>)*+(?:<\?xml\b|<!doctype\b|<html\b[^>]*\sxmlns\s*=)", re.S | re.I
@@ -74,20 +111,54 @@ class Block:
     labelled: bool
 
 
-def _hints(name: str, rest: str, parent: tuple[str, bool, bool, bool]) -> tuple[str, bool, bool, bool]:
-    """What an element says about the text in it: (name, surrounds the main text, is main text, is labelled)."""
-    _, around, inside, labelled = parent
+@dataclass
+class Element:
+    """An open element and what it says about the text in it."""
+
+    name: str = ""
+    outer: Element | None = None
+    around: bool = False  #: its name or marks say that it surrounds the main text
+    hidden: bool = False
+    inside: bool = False  #: it or an outer one is the main text
+    words: int = 0
+    holds_main: bool = False
+
+
+def _settle(elements: list[Element]) -> None:
+    """Decides for all elements, outer ones first, whether the text in them surrounds the main text.
+
+    A form or a marked element around the whole page says nothing about it: one that holds an
+    article or the page's title and most of its words is passed over.
+    """
+    for element in reversed(elements[1:]):
+        element.outer.words += element.words
+    for element in elements[1:]:
+        wraps_page = element.holds_main and 2 * element.words > elements[0].words
+        element.around = element.outer.around or element.hidden or (element.around and not wraps_page)
+
+
+def _open(name: str, rest: str, outer: Element) -> Element:
     marks = {x for _, value in _ATTRIBUTE.findall(rest) for x in re.split(r"[^a-z]+", value.lower())} if "=" in rest else set()
+    around = False
     if name not in _WHOLE and not marks & {"with", "has", "no"}:
-        around = around or name in _ASIDE or (name == "header" and not inside) or bool(marks & AROUND)
-    around = around or bool(rest) and bool(_HIDDEN.search(rest))
-    return name, around, inside or name in ("main", "article") or bool(marks & INSIDE), labelled
+        around = name in _ASIDE or (name == "header" and not outer.inside) or bool(marks & AROUND)
+    is_main = name in ("main", "article") and not marks & AROUND
+    element = Element(name, outer, around, bool(rest) and bool(_HIDDEN.search(rest)), outer.inside or name in ("main", "article") or bool(marks & INSIDE))
+    if is_main or name == "h1":
+        _note_main(outer)
+    return element
+
+
+def _note_main(element: Element | None) -> None:
+    while element is not None and not element.holds_main:
+        element.holds_main, element = True, element.outer
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in page order; character references are decoded and white space is joined."""
-    found: list[Block] = []
-    open_elements = [("", False, False, False)]
+    found: list[tuple[Block, Element]] = []
+    elements = [Element()]
+    open_elements, open_names = elements[:], Counter()
     parts: list[str] = []
     linked = in_link = 0
     heading = marked = False
@@ -96,39 +167,44 @@ def blocks(html: str) -> list[Block]:
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            _, around, inside, labelled = open_elements[-1]
-            found.append(Block(text, text.count(" ") + 1, linked, around, inside, heading, labelled or marked))
+            element = open_elements[-1]
+            element.words += text.count(" ") + 1
+            found.append((Block(text, text.count(" ") + 1, linked, False, element.inside, heading, marked), element))
         parts.clear()
 
     xml = bool(_XML_START.match(html))
-    for token in (_XHTML if xml else _HTML).finditer(html):
-        if token.start() > at:
-            text = html[at : token.start()]
+    for tag in tags(html, xml):
+        if tag.start > at:
+            text = html[at : tag.start]
             parts.append(text)
             if in_link:
                 linked += len(text.split())
-        at = token.end()
-        name = (token["name"] or token["name2"] or "").lower()
-        closes = bool(token["close"] or token["close2"])
-        rest = token["rest"] or token["rest2"] or ""
-        empty = xml and rest.endswith("/")
+        at, name = tag.end, tag.name
+        empty = xml and tag.rest.endswith("/")
         if name == "a":
-            in_link = 0 if closes or empty else 1
+            in_link = 0 if tag.closes or empty else 1
         elif name in ("br", "td", "th", "img", "input"):
             parts.append(" ")
         if name in BLOCKS or name in _NESTED:
             end_block()
-            linked, heading, marked = 0, name[0] == "h" and name[1:].isdigit() and not (closes or empty), False
-            if closes:
-                depth = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i][0] == name), 0)
-                if depth:
-                    del open_elements[depth:]
-            elif name in _NESTED and not empty:
-                open_elements.append(_hints(name, rest, open_elements[-1]))
-            marked = "data-main" in rest
+            linked, heading, marked = 0, name[0] == "h" and name[1:].isdigit() and not (tag.closes or empty), False
+            while tag.closes and open_names[name]:  # closes what is open inside it too
+                closed = open_elements.pop().name
+                open_names[closed] -= 1
+                if closed == name:
+                    break
+            if not tag.closes and name in _NESTED and not empty:
+                elements.append(_open(name, tag.rest, open_elements[-1]))
+                open_elements.append(elements[-1])
+                open_names[name] += 1
+            marked = "data-main" in tag.rest
     parts.append(html[at:])
     end_block()
-    return found
+
+    _settle(elements)
+    for block, element in found:
+        block.around = element.around
+    return [block for block, _ in found]
 
 
 def features(page: list[Block]) -> np.ndarray:
