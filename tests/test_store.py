@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
+from compare import same_rows
 from tickstream.sources import store
 
 
@@ -160,3 +163,28 @@ def test_create_if_absent_makes_an_empty_readable_table(spark, scratch):
     assert store.read_table_rows(spark, path, store.QUOTE_SPEC).count() == 0
     store.upsert(spark, path, quote_df(spark, [("XBTUSD", "2024-05-24 12:58:00", 1.0, None)]), store.QUOTE_SPEC, "a")
     assert rows_of(spark, path, store.QUOTE_SPEC) == {("XBTUSD", ts("2024-05-24 12:58:00"), 1.0, None)}
+
+
+def test_one_symbol_is_read_from_few_row_groups(spark, scratch, monkeypatch):
+    monkeypatch.setitem(store.SYMBOL_SCANS, "parquet.block.size", "4096")
+    rows = spark.range(60_000).selectExpr("concat('S', id % 100) symbol", "id total_trades", "1.0D trades_volume", "timestamp_seconds(1716552000 + id div 100) timestamp")
+    store.overwrite_table(rows.repartition(8), f"{scratch}/t", store.MINUTE_SPEC)
+    groups = [g for f in _files(f"{scratch}/t") for m in [pq.read_metadata(f)] for g in map(m.row_group, range(m.num_row_groups))]
+    ranges = [(g.column(0).statistics.min, g.column(0).statistics.max) for g in groups]
+    assert len(ranges) > 20 and sum(low <= "S42" <= high for low, high in ranges) <= len(ranges) // 8
+    assert store.read_table_rows(spark, f"{scratch}/t", store.MINUTE_SPEC).where("symbol = 'S42'").count() == 600
+
+
+def test_long_ranges_read_hours_and_few_minutes(spark, sf001):
+    from tickstream.operators import reports
+    from tickstream.plans import feed_jobs, service_jobs
+
+    day = service_jobs.served_day_totals(spark, sf001)
+    minutes = feed_jobs.minute_rollup(spark, sf001).where("timestamp >= '2026-03-09 23:30' and timestamp < '2026-03-10 23:30'")
+    ok, why = same_rows([tuple(r) for r in day.collect()], [tuple(r) for r in reports.range_totals([minutes]).collect()])
+    assert ok, why
+    hour = ts("2026-03-09 10:00:00")
+    half, later = hour.replace(minute=30), hour.replace(hour=12)
+    assert reports.two_grains(hour, later) == ((hour, later), [(hour, hour), (later, later)])
+    assert reports.two_grains(half, later) == ((hour.replace(hour=11), later), [(half, hour.replace(hour=11)), (later, later)])
+    assert reports.two_grains(hour, half) == ((hour, hour), [(hour, half)])

@@ -43,7 +43,7 @@ _RAW_ELEMENTS = T.StructType(
 )
 
 
-def element_array(text: Column, message: Column) -> Column:
+def element_array(text: Column, message: Column, element: T.StructType = schemas.ELEMENT) -> Column:
     """The record's element array, one struct per element (NULL for a non-object element).
 
     Spark's reader drops the whole array when one element is not an object.
@@ -51,19 +51,19 @@ def element_array(text: Column, message: Column) -> Column:
     other elements still count; ``coalesce`` evaluates that only for those frames.
     """
     one_by_one = F.transform(
-        parse_strict(text, _RAW_ELEMENTS)["data"]["data"], lambda raw: parse_strict(raw, schemas.ELEMENT)
+        parse_strict(text, _RAW_ELEMENTS)["data"]["data"], lambda raw: parse_strict(raw, element)
     )
     return F.coalesce(message["data"]["data"], F.when(message["data"].isNotNull(), one_by_one))
 
 
-def read_records(records: DataFrame, *keep: str) -> DataFrame:
+def read_records(records: DataFrame, *keep: str, element: T.StructType = schemas.ELEMENT) -> DataFrame:
     """Reads each record's value once: the columns ``keep``, ``_text`` and ``_read`` (see ``functions.json.read_whole``).
 
     Further steps test and unfold the message inside generators, not in filters:
     a filter would be pushed below this projection and read each record again.
     """
     texts = records.select(*keep, utf8_text(F.col("value")).alias("_text"))
-    return texts.select(*keep, "_text", read_whole(F.col("_text"), schemas.ENVELOPE).alias("_read"))
+    return texts.select(*keep, "_text", read_whole(F.col("_text"), schemas.envelope(element)).alias("_read"))
 
 
 def _message() -> tuple[Column, Column, Column]:
@@ -165,20 +165,22 @@ def extract_trades(
 ELEMENT_ORDER = ["record_ts", "kafka_partition", "record_offset", "element_index"]
 
 
-def channel_elements(records: DataFrame, channel: str, actions: Sequence[str]) -> DataFrame:
-    """Every element of one channel's messages with its place in the topic (``ELEMENT_ORDER``) and the record's ``action``.
-
-    The fields have the forms of ``extract_trades``, else they are NULL; no element is left out.
-    """
+def raw_elements(records: DataFrame, channel: str, actions: Sequence[str], element: T.StructType = schemas.ELEMENT) -> DataFrame:
+    """Every element of one channel's messages as a struct ``e``, with its place in the topic (``ELEMENT_ORDER``), ``action`` and ``tag``."""
     position = ELEMENT_ORDER[:-1]
     text, m, valid = _message()
-    action = json_string(m["data"]["action"])
+    action, tag = json_string(m["data"]["action"]), json_string(m["tag"])
     wanted = (json_string(m["data"]["table"]) == channel) & action.isin(list(actions)) & valid
     placed = F.transform(
-        element_array(text, m), lambda e, i: F.struct(i.alias("element_index"), action.alias("action"), e.alias("e"))
+        element_array(text, m, element),
+        lambda e, i: F.struct(i.alias("element_index"), action.alias("action"), tag.alias("tag"), e.alias("e")),
     )
-    elements = read_records(records, *position).select(*position, F.inline(F.when(wanted, placed)))
-    return elements.select(
+    return read_records(records, *position, element=element).select(*position, F.inline(F.when(wanted, placed)))
+
+
+def channel_elements(records: DataFrame, channel: str, actions: Sequence[str]) -> DataFrame:
+    """The trade fields of ``raw_elements``, in the forms of ``extract_trades`` or else NULL; no element is left out."""
+    return raw_elements(records, channel, actions).select(
         *ELEMENT_ORDER,
         "action",
         json_string(F.col("e.symbol")).alias("symbol"),

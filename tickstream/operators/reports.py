@@ -9,7 +9,9 @@ collected and no symbol is looped over.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,3 +172,17 @@ def hourly_totals(hour_rollup: DataFrame, as_of=None, n_hours: int = 12) -> Data
             F.sum("trades_volume").alias("trades_volume"),
         )
     )
+
+
+def two_grains(start: datetime, end: datetime) -> tuple[tuple[datetime, datetime], list[tuple[datetime, datetime]]]:
+    """Splits [start, end) into its whole hours and the minutes before and after them; each range excludes its end."""
+    first, last = floor_hour(start + hours(1) - timedelta(microseconds=1)), floor_hour(end)
+    if first >= last:
+        return (start, start), [(start, end)]
+    return (first, last), [(start, first), (last, end)]
+
+
+def range_totals(parts: Sequence[DataFrame]) -> DataFrame:
+    """Trades and volume per symbol over rollup rows of any grain that together cover a range once."""
+    rows = reduce(DataFrame.unionByName, parts)
+    return rows.groupBy("symbol").agg(F.sum("total_trades").alias("total_trades"), F.sum("trades_volume").alias("trades_volume"))

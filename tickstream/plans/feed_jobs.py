@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.functions.time import to_utc
-from tickstream.operators import checks, documents, envelope, quotes, reports, rollups, subscriptions
+from tickstream.operators import checks, contracts, documents, envelope, quotes, reports, rollups, subscriptions
 from tickstream.operators import order_book as order_books
 from tickstream.plans import settings
 from tickstream.session import checkpoint_root, use_utc, work_dir
@@ -329,3 +329,22 @@ def order_book(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_of_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best bid and best ask of every symbol at the end of each minute in which its book was addressed."""
     return order_books.top_of_book(_book_changes(spark, data_dir, "top_of_book"))
+
+
+# ---- contracts -------------------------------------------------------------------------------
+
+
+def instrument_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every contract, put together from snapshots and partial updates."""
+    return contracts.instrument_state(contracts.instrument_changes(_feed(spark, data_dir)))
+
+
+def trades_at_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade of the trade channel beside the mark price that its contract had at that moment."""
+    feed = _feed(spark, data_dir)
+    return contracts.trades_at_mark(envelope.extract_true_trades(feed), contracts.instrument_changes(feed))
+
+
+def liquidation_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each liquidation order once, though almost every connection delivers it."""
+    return contracts.liquidation_orders(_feed(spark, data_dir))

@@ -152,3 +152,29 @@ def served_hourly_trades(spark: SparkSession, data_dir: str, as_of=settings.REPL
 def served_hourly_volume(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
     """Volume per symbol and hour over the six whole hours before the current one, from the stored hour table."""
     return reports.hourly_volume(_report_hours(spark, data_dir, as_of), as_of, settings.REPORT_HOURS)
+
+
+def range_totals(spark: SparkSession, minute_table: str, hour_table: str, start, end) -> DataFrame:
+    """Trades and volume per symbol in [start, end), whole minutes: hours from the hour table, the rest from the minute table.
+
+    A range of days reads at most two hours of minutes.  The hour table must hold the sums of the minute table.
+    """
+    whole_hours, rest = reports.two_grains(to_utc(start), to_utc(end))
+    parts = [store.scan_range(spark, minute_table, store.MINUTE_SPEC, *r) for r in rest if r[0] < r[1]]
+    if whole_hours[0] < whole_hours[1]:
+        parts.append(store.scan_range(spark, hour_table, store.HOUR_SPEC, *whole_hours))
+    return reports.range_totals(parts)
+
+
+def served_day_totals(spark: SparkSession, data_dir: str, as_of=settings.REPLAY_AS_OF) -> DataFrame:
+    """Trades and volume of each symbol in the 24 hours before the current minute, from both rollups of the topic."""
+    use_utc(spark)
+    paths = table_paths(work_dir(spark, "day_totals"))
+    trades = envelope.extract_trades(tables.feed_records(spark, data_dir)).persist()
+    try:
+        store.overwrite_table(rollups.minute_rollup(trades), paths[schemas.MINUTE_TABLE], store.MINUTE_SPEC)
+        store.overwrite_table(rollups.hour_rollup(trades), paths[schemas.HOUR_TABLE], store.HOUR_SPEC)
+    finally:
+        trades.unpersist()
+    end = floor_minute(to_utc(as_of))
+    return range_totals(spark, paths[schemas.MINUTE_TABLE], paths[schemas.HOUR_TABLE], end - hours(24), end)

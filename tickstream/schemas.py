@@ -54,20 +54,40 @@ ELEMENT = T.StructType(
     ]
 )
 
-# The fixed envelope every record is parsed with: {"tag", "data": {table, action, data[]}}.
-ENVELOPE = T.StructType(
+
+def envelope(element: T.StructType) -> T.StructType:
+    """The envelope of every record, {"tag", "data": {table, action, data[]}}, with elements of the given type."""
+    frame = [
+        T.StructField("table", T.VariantType()),
+        T.StructField("action", T.VariantType()),
+        T.StructField("data", T.ArrayType(element)),
+    ]
+    return T.StructType([T.StructField("tag", T.VariantType()), T.StructField("data", T.StructType(frame))])
+
+
+ENVELOPE = envelope(ELEMENT)
+
+# One contract of the instrument channel; updates carry only some of the fields.
+INSTRUMENT = T.StructType(
+    [
+        T.StructField("symbol", T.VariantType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("state", T.VariantType()),
+        T.StructField("lastPrice", T.DoubleType()),
+        T.StructField("markPrice", T.DoubleType()),
+        T.StructField("openInterest", T.LongType()),
+        T.StructField("fundingRate", T.DoubleType()),
+    ]
+)
+
+# One order of the liquidation channel.
+LIQUIDATION = T.StructType(
     [
-        T.StructField("tag", T.VariantType()),
-        T.StructField(
-            "data",
-            T.StructType(
-                [
-                    T.StructField("table", T.VariantType()),
-                    T.StructField("action", T.VariantType()),
-                    T.StructField("data", T.ArrayType(ELEMENT)),
-                ]
-            ),
-        ),
+        T.StructField("orderID", T.VariantType()),
+        T.StructField("symbol", T.VariantType()),
+        T.StructField("side", T.VariantType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("leavesQty", T.LongType()),
     ]
 )
 

@@ -40,6 +40,10 @@ Collapse = Callable[[DataFrame], DataFrame]
 
 STAGING = "_staging"
 
+# Files are sorted by symbol, so a scan for one symbol skips all row groups and pages that
+# end before it or begin after it, and the Bloom filter those that lie around it.
+SYMBOL_SCANS = {"parquet.bloom.filter.enabled#symbol": "true", "parquet.block.size": str(16 << 20)}
+
 
 def merge_by_key(keys: list[str]) -> Merge:
     """Rows of the batch replace stored rows with the same key; other stored rows stay."""
@@ -77,7 +81,11 @@ class TableSpec:
         few files, while AQE splits a folder that is too large for one task and
         merges small ones; a hot hour of quotes does not land in one task.
         """
-        return df.hint("rebalance", *self.partitions)
+        return self.sorted(df.hint("rebalance", *self.partitions))
+
+    def sorted(self, df: DataFrame) -> DataFrame:
+        """Orders each task's rows by partition folder, then symbol and time."""
+        return df.sortWithinPartitions(*self.partitions, "symbol", self.time_col)
 
     @property
     def stored_schema(self) -> T.StructType:
@@ -191,6 +199,7 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
         spec.clustered(spec.with_partitions(df.select(*spec.columns)))
         .write.mode(mode)
         .option("partitionOverwriteMode", "static")
+        .options(**SYMBOL_SCANS)
         .partitionBy(*spec.partitions)
         .parquet(path)
     )
@@ -249,9 +258,10 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, spec: TableSpec,
         finally:
             batch.unpersist()
     (
-        spark.read.schema(spec.stored_schema).parquet(staged)
+        spec.sorted(spark.read.schema(spec.stored_schema).parquet(staged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .options(**SYMBOL_SCANS)
         .partitionBy(*spec.partitions)
         .parquet(path)
     )
