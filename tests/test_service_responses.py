@@ -6,7 +6,8 @@ import json
 from datetime import datetime
 
 from tickstream import schemas
-from tickstream.plans import service_jobs, settings
+from tickstream.__main__ import main
+from tickstream.plans import feed_jobs, service_jobs, settings
 from tickstream.plans.store_jobs import table_paths
 from tickstream.sources import store
 
@@ -36,3 +37,18 @@ def test_every_question_is_answered_from_the_stored_tables(spark, scratch):
             {"hour_start": start % 22, "total_trades": 3, "trades_volume": 5.0},
         ]),
     }
+
+
+def test_ingest_and_respond_from_the_command_line(spark, sf001, scratch, capsys):
+    main(["ingest", "--root", scratch, "--feed", f"{sf001}/feed_records.parquet"])
+    main(["ingest", "--root", scratch, "--feed", f"{sf001}/feed_records.parquet"])  # nothing new
+    capsys.readouterr()
+    main(["respond", "--root", scratch, "--symbols", "XBTUSD", "ETHUSD", "--as-of", settings.REPLAY_AS_OF])
+    got = {route: json.loads(doc) for _, route, doc in (line.split(" ", 2) for line in capsys.readouterr().out.splitlines())}
+    assert len(got) == 8
+    counts = {r.symbol: r.total_trades for r in feed_jobs.trade_count(spark, sf001).collect()}
+    assert got["/XBTUSD/trades/90"] == {"symbol": "XBTUSD", "total_trades": counts["XBTUSD"]} and counts["XBTUSD"] > 0
+    price = {r.symbol: r for r in feed_jobs.current_price(spark, sf001).collect()}["ETHUSD"]
+    assert got["/ETHUSD/price"] == {"Cryptocurrency": "ETHUSD", "Buy Price": price.buy_price, "Sell Price": price.sell_price}
+    totals = [r.total_trades for r in feed_jobs.hourly_totals(spark, sf001).orderBy("hour_start").collect()]
+    assert [r["total_trades"] for r in sorted(got["/total/12-hours"], key=lambda r: datetime.strptime(r["hour_start"], "%a, %d %b %Y %H:%M:%S GMT"))] == totals

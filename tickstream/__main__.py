@@ -5,10 +5,10 @@
     python -m tickstream ask hourly_totals --data /data/feed [--as-of 2026-03-10T23:30:30Z]
     python -m tickstream respond --root /shared/market --symbols XBTUSD ETHUSD
 
-``ingest`` keeps the minute, hour and quote tables under ``--root`` up to
-date, each writer with its own checkpoint there; rerunning it resumes from the
-checkpoints.  ``ask`` prints the answer of one of the batch jobs.
-``respond`` answers all of the service's questions from the tables that
+``ingest`` keeps the minute, hour, quote and newest-quote tables under ``--root``
+current.  It reads each record once and publishes every micro-batch to all tables
+in one commit; rerunning it resumes where it stopped.  ``ask`` prints the answer of one of the
+batch jobs.  ``respond`` answers all of the service's questions from the tables that
 ``ingest`` keeps, without reading the topic.
 """
 
@@ -20,10 +20,9 @@ from datetime import UTC, datetime
 
 from tickstream.operators import envelope
 from tickstream.plans import feed_jobs, service_jobs
-from tickstream.plans.store_jobs import table_paths
 from tickstream.session import build_session, use_utc
 from tickstream.sources import stream
-from tickstream.streaming import jobs
+from tickstream.streaming import jobs, live
 
 
 def _ingest(args: argparse.Namespace) -> None:
@@ -35,10 +34,8 @@ def _ingest(args: argparse.Namespace) -> None:
         records = stream.record_stream(spark, args.feed)
     trigger = {"processingTime": args.trigger} if args.trigger else jobs.AVAILABLE_NOW
     root = args.root.rstrip("/")
-    paths = table_paths(root)
-    checkpoints = {name: f"{root}/_checkpoints/{name}" for name in paths}
-    queries = jobs.start_ingest(envelope.extract_trades(records), paths, checkpoints, trigger, args.lateness)
-    jobs.await_all(spark, queries, until_any_stops=args.trigger is not None)
+    query = live.start(envelope.extract_trades(records), root, "ingest", live.keep_tables, trigger=trigger)
+    jobs.await_all(spark, [query], until_any_stops=args.trigger is not None)
 
 
 def _ask(args: argparse.Namespace) -> None:
@@ -53,7 +50,7 @@ def _respond(args: argparse.Namespace) -> None:
     spark = build_session(app_name="tickstream-respond")
     symbols = spark.createDataFrame([(s,) for s in args.symbols], "symbol string")
     as_of = args.as_of or datetime.now(UTC)
-    for row in service_jobs.responses(spark, args.root.rstrip("/"), symbols, as_of).toLocalIterator():
+    for row in service_jobs.live_responses(spark, args.root.rstrip("/"), symbols, as_of).toLocalIterator():
         print(row.status, row.route, row.doc)
 
 
@@ -68,7 +65,6 @@ def main(argv: list[str] | None = None) -> None:
     ingest.add_argument("--topic", default="crypto", help="Kafka topic")
     ingest.add_argument("--max-records", type=int, help="records per micro-batch from Kafka")
     ingest.add_argument("--trigger", help='processing-time trigger, e.g. "10 seconds"; default: what is available now')
-    ingest.add_argument("--lateness", help='watermark that bounds state, e.g. "1 minute"; default: none')
     ingest.set_defaults(run=_ingest)
 
     ask = sub.add_parser("ask", help="print the answer of a batch job over a data folder")

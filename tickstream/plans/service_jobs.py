@@ -12,6 +12,10 @@ as the streaming writers would.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,10 @@ from tickstream.operators import documents, envelope, quotes, reports, rollups
 from tickstream.plans import settings
 from tickstream.plans.store_jobs import table_paths
 from tickstream.session import use_utc, work_dir
-from tickstream.sources import store, tables
+from tickstream.sources import store, tables, versions
+from tickstream.streaming import live
+
+Scan = Callable[[datetime, datetime | None], DataFrame]
 
 
 def merged_table(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -51,19 +58,46 @@ def recent_trades(spark: SparkSession, minute_table: str, symbols: DataFrame, n_
 
 
 def responses(spark: SparkSession, root: str, symbols: DataFrame, as_of) -> DataFrame:
-    """The service's response to each question (route, status, doc), from the tables that ingest keeps under ``root``.
+    """The service's response to each question, from the minute, hour and quote tables under ``root``; see ``respond``."""
+    use_utc(spark)
+    paths = table_paths(root)
+    minutes_kept = partial(store.scan_range, spark, paths[schemas.MINUTE_TABLE], store.MINUTE_SPEC)
+    hours_kept = partial(store.scan_range, spark, paths[schemas.HOUR_TABLE], store.HOUR_SPEC)
+    return respond(minutes_kept, hours_kept, store.read_table_rows(spark, paths[schemas.QUOTE_TABLE], store.QUOTE_SPEC), symbols, as_of)
+
+
+def live_responses(spark: SparkSession, root: str, symbols: DataFrame, as_of) -> DataFrame:
+    """The service's response to each question, all from one published version of the tables that ``ingest`` keeps.
+
+    Prices come from the table of newest quotes, which has one row per symbol.
+    """
+    use_utc(spark)
+    version = versions.latest(spark, root)
 
+    def kept(table: versions.Table) -> Scan:
+        def scan(start: datetime, end: datetime | None) -> DataFrame:
+            rows = versions.read(spark, root, table, version, start, end)
+            return rows.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end) if end else F.lit(True)))
+
+        return scan
+
+    return respond(kept(live.MINUTES), kept(live.HOURS), versions.read(spark, root, live.NEWEST, version), symbols, as_of)
+
+
+def respond(minutes_kept: Scan, hours_kept: Scan, quote_rows: DataFrame, symbols: DataFrame, as_of) -> DataFrame:
+    """The service's response to each question: route, status and doc.
+
+    The two rollups are functions from a start and an end (excluded, or None) to their rows in that range.
     ``symbols`` has one column, ``symbol``.  Each symbol gets its recent trades
     and its current price; the price of a symbol without quotes has status 404.
     """
-    use_utc(spark)
-    paths = table_paths(root)
-    minute, hour = paths[schemas.MINUTE_TABLE], paths[schemas.HOUR_TABLE]
-    counts = recent_trades(spark, minute, symbols, settings.RECENT_MINUTES, as_of)
-    prices = quotes.current_price(store.read_table_rows(spark, paths[schemas.QUOTE_TABLE], store.QUOTE_SPEC), symbols)
-    top = top_symbols_served(spark, minute, symbols, settings.TOP_N, as_of)
-    lo, hi = reports.hour_range(as_of, settings.REPORT_HOURS)
-    hours_kept = store.scan_range(spark, hour, store.HOUR_SPEC, lo, hi)
+    lo, hi = reports.recent_minutes_bounds(as_of, settings.RECENT_MINUTES)
+    counts = reports.trade_count(minutes_kept(lo, hi + minutes(1)), symbols, settings.RECENT_MINUTES, as_of)
+    prices = quotes.current_price(quote_rows, symbols)
+    last_hour = minutes_kept(floor_minute(to_utc(as_of)) - hours(1), None)
+    top = reports.top_symbols(last_hour, symbols, settings.TOP_N, as_of, cap=reports.TOP_CAP)
+    reported = hours_kept(*reports.hour_range(as_of, settings.REPORT_HOURS))
+    totals = reports.hourly_totals(hours_kept(*reports.hour_range(as_of, settings.TOTAL_HOURS)), as_of, settings.TOTAL_HOURS)
 
     def per_symbol(docs: DataFrame, route: str, status) -> DataFrame:
         return docs.select(F.format_string(route, "symbol").alias("route"), status.alias("status"), "doc")
@@ -78,9 +112,9 @@ def responses(spark: SparkSession, root: str, symbols: DataFrame, as_of) -> Data
         per_symbol(documents.trade_count_documents(counts), f"/%s/trades/{settings.RECENT_MINUTES}", found),
         per_symbol(documents.current_price_documents(symbols, prices), "/%s/price", F.when(missing, 404).otherwise(200)),
         documents.top_symbols_document(top).select(F.lit(f"/trades/hour/{settings.TOP_N}").alias("route"), found.alias("status"), "doc"),
-        report("transactions/6-hours", reports.hourly_trades(hours_kept, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "total_trades"]),
-        report("volume/6-hours", reports.hourly_volume(hours_kept, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "trades_volume"]),
-        report("total/12-hours", hourly_totals_served(spark, hour, as_of), ["hour_start", "total_trades", "trades_volume"]),
+        report("transactions/6-hours", reports.hourly_trades(reported, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "total_trades"]),
+        report("volume/6-hours", reports.hourly_volume(reported, as_of, settings.REPORT_HOURS), ["symbol", "hour_start", "trades_volume"]),
+        report("total/12-hours", totals, ["hour_start", "total_trades", "trades_volume"]),
     ]
     out = answers[0]
     for answer in answers[1:]:
