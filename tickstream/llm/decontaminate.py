@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickstream.llm import words
+from tickstream.llm.steps import write_step
+from tickstream.session import work_dir
 
 WINDOW = 10
 TEST_BYTES = 32 << 20
@@ -152,11 +154,14 @@ def find_matches(
     kept = docs.drop("n_words", "n_hit", "matches")
     schema = StructType([*kept.schema, *StructType.fromDDL(f"n_words long, n_hit long, matches {_MATCHES}")])
     numbered = tests.select(F.coalesce(tests[item_col].cast("string"), F.lit("")).alias("item"), tests[test_text_col].alias("text"))
-    rows = kept
+    rows, folder = kept, work_dir(spark, "decontaminate")
     for block in range(blocks):
         part = numbered.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         sent = spark.sparkContext.broadcast(([r.item for r in part], test_suffixes([r.text for r in part], window)))
         rows = rows.mapInArrow(_looked_up(sent, text_col), schema)
+        if block < blocks - 1:  # an executor holds one block of tests at a time
+            rows = write_step(rows, f"{folder}/{block}")
+            sent.destroy()
     return rows
 
 
