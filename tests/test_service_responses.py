@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from compare import same_rows
 from tickstream import schemas
 from tickstream.__main__ import main
-from tickstream.plans import feed_jobs, service_jobs, settings
+from tickstream.operators import quotes, reports, rollups
+from tickstream.plans import feed_jobs, service_jobs, settings, store_jobs
 from tickstream.plans.store_jobs import table_paths
-from tickstream.sources import store
+from tickstream.sources import store, tables
 
 
 def test_every_question_is_answered_from_the_stored_tables(spark, scratch):
@@ -52,3 +54,18 @@ def test_ingest_and_respond_from_the_command_line(spark, sf001, scratch, capsys)
     assert got["/ETHUSD/price"] == {"Cryptocurrency": "ETHUSD", "Buy Price": price.buy_price, "Sell Price": price.sell_price}
     totals = [r.total_trades for r in feed_jobs.hourly_totals(spark, sf001).orderBy("hour_start").collect()]
     assert [r["total_trades"] for r in sorted(got["/total/12-hours"], key=lambda r: datetime.strptime(r["hour_start"], "%a, %d %b %Y %H:%M:%S GMT"))] == totals
+
+
+def test_served_answers_equal_those_from_merged_tables(spark, sf001):
+    hours_kept, quotes_kept = store_jobs.upsert_hour_rollup(spark, sf001), store_jobs.upsert_quotes(spark, sf001)
+    symbols = tables.watchlist_symbols(spark, sf001)
+    as_of, n = settings.REPLAY_AS_OF, settings.REPORT_HOURS
+    cases = [
+        (service_jobs.served_hourly_trades, reports.hourly_trades(hours_kept, as_of, n)),
+        (service_jobs.served_hourly_volume, reports.hourly_volume(hours_kept, as_of, n)),
+        (service_jobs.served_current_price, quotes.current_price(quotes_kept, symbols)),
+        (feed_jobs.subscribed_rollup, rollups.minute_rollup(feed_jobs.subscribed_trades(spark, sf001))),
+    ]
+    for job, expected in cases:
+        ok, why = same_rows([tuple(r) for r in job(spark, sf001).collect()], [tuple(r) for r in expected.collect()])
+        assert ok, (job.__name__, why)
