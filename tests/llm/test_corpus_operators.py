@@ -75,24 +75,47 @@ def test_exact_copies_when_input_partitions_share_slots(spark, monkeypatch):
     assert found == [(i, i, 1, True) if i % 3 == 0 else (i, 38, 26, i == 38) for i in range(40)]
 
 
+def linked_sets(sets):
+    """The smallest id that each set reaches by links, and its number of links, by comparing all pairs."""
+    pairs = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    part = {i: i for i in sets}
+    for _ in sets:
+        for a, b in pairs:
+            part[a] = part[b] = min(part[a], part[b])
+    return part, {i: sum(i in pair for pair in pairs) for i in sets}
+
+
 def test_near_copies(docs, empty, texts):
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, t in texts.items():
         w = split((t or "").translate(lower))
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    part = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    part[a] = part[b] = min(part[a], part[b])
+    part, links = linked_sets(sets)
     found = jaccard_join.find_near_copies(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), part[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in found} == {i: (len(sets[i]), part[i], links[i]) for i in sets}
     assert jaccard_join.drop_near_copies(docs).count() == len(set(part.values()))
+    twice = jaccard_join.find_near_copies(docs.union(docs)).collect()
+    assert {(r.doc_id, r.n_links) for r in twice} == {(i, 2 * links[i] + 1 if sets[i] else 0) for i in sets}
     assert jaccard_join.find_near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("rare", [1, 32])
+def test_links_of_large_groups_count_once(spark, monkeypatch, rare):
+    monkeypatch.setattr(jaccard_join, "BLOCK", 16)
+    monkeypatch.setattr(jaccard_join, "_RARE", rare)
+    texts = []
+    for _ in range(3):
+        base = words(70)
+        for _ in range(50):
+            at = sorted(RNG.sample(range(70), RNG.randrange(3)))
+            texts.append(" ".join(RNG.choice(VOCABULARY).lower() if k in at else x.lower() for k, x in enumerate(base[: RNG.randrange(62, 71)])))
+    sets = {i: {tuple(w[k : k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(map(split, texts))}
+    part, links = linked_sets(sets)
+    found = jaccard_join.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: (r.component_id, r.n_links) for r in found} == {i: (part[i], links[i]) for i in sets}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (51, 50), (60, 60), (None, 3)], "a long, b long")
     found = {r.node: r.root for r in components.connected_components(links).collect()}

@@ -10,12 +10,12 @@ meet by chance; counts come from all documents, in tables of fixed size.
    smallest group, so near copies that share many n-grams meet once or twice.
 3. Inside a cluster, group pairs are filtered by an upper bound on their overlap.
 4. The remaining groups expand into their members with different sets, which are
-   compared in full.
+   compared in full, each pair in the first cluster that both are in.
 
-Clusters are compared in pairs of blocks of at most ``BLOCK`` rows, and only
-links that join two parts are returned, so neither a task nor the output grows
-with the square of a cluster.  Nothing is sampled or capped: no link between
-different sets is lost as far as connected components go.
+Clusters are compared in pairs of blocks of at most ``BLOCK`` rows.  A block pair
+returns one row per linked member, with its number of links there and the part
+of the block pair that it belongs to, so neither a task nor the output grows with
+the square of a cluster.  Nothing is sampled or capped: every link counts.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ WORDS = 5
 PERCENT = 80
 BLOCK = 2048
 COUNTERS = 1 << 19
+_RARE = 32
+_CELLS = 1 << 22
 _COUNT_PARTS = 16
 
 
@@ -150,13 +152,66 @@ def _pairs(rows: list[dict], percent: int) -> Iterator[tuple[dict, dict]]:
                 yield a, b
 
 
+def _shared(sets: list[np.ndarray], to: int, since: int) -> np.ndarray:
+    """How many values each of the sets before ``to`` shares with each later set from ``since`` on.
+
+    Values that few sets have are counted pair by pair, the others by matrix
+    products over slices of them.  Entries of a set with itself mean nothing.
+    """
+    value = np.concatenate(sets)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(value, kind="stable")
+    value, row = value[order], row[order]
+    begins = np.flatnonzero(np.append(True, value[1:] != value[:-1])) if len(value) else np.zeros(0, np.int64)
+    count = np.diff(np.append(begins, len(value)))
+    out = np.zeros((to, len(sets) - since), np.int32)
+
+    few = np.repeat((count > 1) & (count <= _RARE), count)
+    v, r = value[few], row[few]
+    for step in range(1, min(_RARE, len(v))):
+        same = np.flatnonzero(v[step:] == v[:-step])
+        if not len(same):
+            break
+        a, b = r[same], r[same + step]
+        wanted = (a < to) & (b >= since)
+        np.add.at(out, (a[wanted], b[wanted] - since), 1)
+
+    many = count > _RARE
+    r, column = row[np.repeat(many, count)], np.repeat(np.arange(many.sum()), count[many])
+    width = max(1, _CELLS // len(sets))
+    for first in range(0, int(many.sum()), width):
+        low, high = np.searchsorted(column, (first, first + width))
+        has = np.zeros((len(sets), min(width, int(many.sum()) - first)), np.float32)
+        has[r[low:high], column[low:high] - first] = 1
+        out += (has[:to] @ has[since:].T).astype(np.int32)
+    return out
+
+
+def _parts(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest of ``n`` nodes that each node reaches by the links between ``a`` and ``b``."""
+    part = np.arange(n)
+    while len(a):
+        least = np.minimum(part[a], part[b])
+        joined = part.copy()
+        np.minimum.at(joined, part[a], least)
+        np.minimum.at(joined, part[b], least)
+        while (joined[joined] != joined).any():
+            joined = joined[joined]
+        joined = joined[part]
+        if (joined == part).all():
+            break
+        part = joined
+    return part
+
+
 def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id_col``, ``n_shingles``, ``component_id``, ``stays`` and ``text_hash``.
+    """One row per input row: ``id_col``, ``n_shingles``, ``component_id``, ``n_links``, ``stays`` and ``text_hash``.
 
     Texts are split at white space after lower-casing A-Z; a text shorter than
     ``n_words`` is one n-gram.  Two rows link when ``100 * shared >= percent *
-    union``.  ``component_id`` is the smallest id reachable by links.  Null,
-    empty and blank texts have no n-grams and link with nothing.  One row of each
+    union``.  ``component_id`` is the smallest id reachable by links, ``n_links`` the
+    number of other rows that the row itself links with.  Null, empty and blank
+    texts have no n-grams and link with nothing.  One row of each
     component ``stays``, the one with the smallest id; null ids come last.
     Repeated rows are copies of each other, and other columns are ignored.
     """
@@ -195,15 +250,17 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
     profiles = write_step(numbered.mapInArrow(profile, schema), f"{root}/profiles")
 
     key = ["set_a", "set_b", "size"]
-    members = write_step(profiles.where("size > 0").groupBy(*key, "grp").agg(F.min("row").alias("node")), f"{root}/members")
+    members = write_step(profiles.where("size > 0").groupBy(*key, "grp").agg(F.min("row").alias("node"), F.count("*").alias("copies")), f"{root}/members")
     prefixes = profiles.where("prefix is not null").select("grp", "size", "prefix")
     routes = write_step(_routes(prefixes), f"{root}/routes")
     candidates = write_step(_candidates(routes, prefixes, members, percent), f"{root}/candidates")
     owners = profiles.select(F.col("row").alias("node"), "id", "text_hash")
-    links = _links(candidates, members, owners, hashed, n_words, percent)
+    links = write_step(_links(candidates, members, owners, hashed, n_words, percent), f"{root}/links")
 
-    roots = connected_components(links)
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select(*key, "root")
+    roots = connected_components(links.select("node", "part"))
+    others = links.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    placed = members.join(roots, "node", "left").join(others, "node", "left").select(*key, F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
     rows = profiles.select("row", "id", "text_hash", *key).join(placed, key, "left").withColumn("root", F.coalesce("root", "row"))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
     least = rows.groupBy("root").agg(first.alias("least"))
@@ -211,6 +268,7 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.col("least.id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (F.col("least.row") == F.col("row")).alias("stays"),
         "text_hash",
     )
@@ -270,7 +328,11 @@ def _candidates(routes: DataFrame, prefixes: DataFrame, members: DataFrame, perc
 
 
 def _links(candidates: DataFrame, members: DataFrame, owners: DataFrame, texts: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Compares the members of candidate groups in full; returns links that join all linked members."""
+    """Compares the members of candidate groups in full.
+
+    Returns rows of ``node``, ``part`` and ``links``: with how many rows of other
+    sets the node links in one pair of blocks, and a node that those links lead to.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,27 +341,32 @@ def _links(candidates: DataFrame, members: DataFrame, owners: DataFrame, texts:
                 yield pa.record_batch([batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], names=["node", "grams"])
 
     def linked(rows: list[dict]) -> Iterator[dict]:
-        part = {r["node"]: r["node"] for r in rows}
-
-        def find(x: int) -> int:
-            while part[x] != x:
-                part[x] = x = part[part[x]]
-            return x
-
-        for r in rows:
-            r["set"] = frozenset(memoryview(r["grams"]).cast("q"))
-        for a, b in _pairs(rows, percent):
-            x, y = find(a["node"]), find(b["node"])
-            if x != y and len(a["set"] & b["set"]) >= _overlap(a["size"], b["size"], percent):
-                part[max(x, y)] = min(x, y)
-                yield {"a": a["node"], "b": b["node"]}
-
-    units = candidates.join(members.select("grp", "node", "size"), "grp").drop("grp").distinct()
+        rows.sort(key=lambda r: r["block"])
+        n = to = len(rows)
+        since = 0
+        if rows[0]["i"] != rows[0]["j"]:
+            to = since = sum(r["block"] == rows[0]["i"] for r in rows)
+        size, copies = (np.array([r[c] for r in rows]) for c in ("size", "copies"))
+        both = size[:to, None] + size[None, since:]
+        link = (100 + percent) * _shared([np.frombuffer(r["grams"], np.int64) for r in rows], to, since).astype(np.int64) >= percent * both
+        earlier = [np.array(r["earlier"], np.int64) for r in rows]
+        if any(map(len, earlier)):  # a pair that met in an earlier cluster counts there
+            link &= _shared(earlier, to, since) == 0
+        a, b = np.nonzero(link)
+        b += since
+        a, b = a[a < b], b[a < b]
+        links = np.bincount(a, copies[b], n) + np.bincount(b, copies[a], n)
+        part = _parts(n, a, b)
+        return ({"node": rows[k]["node"], "part": rows[part[k]]["node"], "links": int(links[k])} for k in np.flatnonzero(links))
+
+    clusters = candidates.groupBy("grp").agg(F.collect_list("cluster").alias("clusters"))
+    earlier = F.filter("clusters", lambda c: c < F.col("cluster")).alias("earlier")
+    units = candidates.join(clusters, "grp").select("grp", "cluster", earlier).join(members.select("grp", "node", "size", "copies"), "grp").drop("grp")
     needed = owners.join(units, "node", "left_semi")
     same = texts["id"].eqNullSafe(needed["id"]) & (texts["text_hash"] == needed["text_hash"])
-    sets = texts.join(needed, same).select("node", "text").mapInArrow(expand, "node long, grams binary")
+    sets = texts.join(needed, same).select("node", "text").mapInArrow(expand, "node long, grams binary").dropDuplicates(["node"])
     dealt = _sorted_runs(_block_pairs(units, "node").join(sets, "node"))
-    return dealt.mapInArrow(_in_runs(linked, pa.schema([("a", pa.int64()), ("b", pa.int64())])), "a long, b long")
+    return dealt.mapInArrow(_in_runs(linked, pa.schema([(c, pa.int64()) for c in ("node", "part", "links")])), "node long, part long, links long")
 
 
 def drop_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCENT) -> DataFrame:
