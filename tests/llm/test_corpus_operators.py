@@ -260,6 +260,16 @@ def test_toxicity_on_held_out_texts(spark, docs, empty):
     assert toxicity.score(docs, model).where("toxicity between 0 and 1").count() == docs.count() and toxicity.score(empty, model).count() == 0
 
 
+@pytest.mark.parametrize("at", [0, 4, -1])
+def test_toxicity_of_words_with_a_changed_letter(spark, at):
+    bad = ["despicable", "repulsive", "contemptible"]
+    rows = labelled(450, bad)
+    model = toxicity.train(pa.table({"text": [t for t, _ in rows], "label": [y for _, y in rows]}))
+    changed = ["".join("q" if k == at % len(word) else c for k, c in enumerate(word)) for word in bad]
+    test = spark.createDataFrame(labelled(90, changed), "text string, label int")
+    assert toxicity.score(test, model).where("(toxicity >= 0.3) = (label = 1)").count() >= 85
+
+
 def test_toxicity_windows_hold_every_short_expression_whole():
     text = pa.array([" ".join(words(n)) for n in (500, 33, 17, 0)])
     (_, _, data, offsets), = toxicity.words.text_slices(text, 1 << 20)

@@ -1,7 +1,8 @@
 """Toxicity: a bidirectional gated recurrent network over all overlapping windows of a text.
 
 Each word enters as a few numbers: the log-odds, in toxic against clean labelled
-texts, of the whole word and of its first characters.  A GRU reads a window of
+texts, of the whole word and of its first and last characters, so that a word with
+a changed letter is still known by the rest.  A GRU reads a window of
 words forwards, another backwards; attention picks the words that matter and a
 logistic unit scores the window.  A text's score is that of its worst window, so
 one insult in a long text counts as much as in a short one.
@@ -26,6 +27,7 @@ from tickstream.llm.learning import labelled_sample
 SAMPLE = 4_000
 LENGTH, STEP = 32, 16
 PREFIXES = (4, 5, 6, 7, 8)
+ENDINGS = (4, 5, 6, 7, 8)
 SLOTS = 1 << 18
 HIDDEN, ATTENTION = 8, 6
 FOLDS = 5
@@ -35,10 +37,11 @@ Parameters = dict[str, np.ndarray]
 
 
 def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[words.Words, np.ndarray]:
-    """The words of the texts and, per word, its table slots: the whole word, then its prefixes in bytes."""
+    """The words of the texts and, per word, its table slots: the whole word, then its beginnings and its endings in bytes."""
     w = words.split_words(data, offsets, words.ALPHANUMERIC, lower=True)
     values = words._BYTE_VALUES[words._LOWER[data]]
     hashes = [w.hash] + [words.hash_ranges(values, w.start, np.minimum(w.end, w.start + n), words._BYTE_BASE) for n in PREFIXES]
+    hashes += [words.hash_ranges(values, np.maximum(w.start, w.end - n), w.end, words._SECOND_BASE) for n in ENDINGS]
     return w, np.stack([(h & np.uint64(SLOTS - 1)).astype(np.int32) for h in hashes], 1)
 
 
@@ -158,11 +161,13 @@ def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
 
     Each round finds the worst of all windows of every text and steps along the
     gradient of the logistic loss there; the first round takes the window with the
-    strongest word.  Without labels of both kinds every score is low.
+    strongest word.  Half of the texts in a step show only some beginnings and
+    endings of their words, as if letters were changed, so the network doesn't rely
+    on whole words.  Without labels of both kinds every score is low.
     """
     parts = [(word_slots(data, offsets)) for _, _, data, offsets in words.text_slices(sample["text"], 1 << 40)]
     label = sample["label"].to_numpy().astype(np.float32)
-    kinds = 1 + len(PREFIXES)
+    kinds = 1 + len(PREFIXES) + len(ENDINGS)
     if not parts or label.min() == label.max():
         return np.zeros((kinds, SLOTS), np.float32), _start(kinds)
     (w, slots), rate = parts[0], float(label.mean())
@@ -187,7 +192,9 @@ def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
             docs = rng.permutation(len(worst))[:256]
             win = worst[docs]
             there = np.arange(LENGTH)[:, None] < n[win]
-            x = inputs[np.where(there, start[win] + np.arange(LENGTH)[:, None], len(inputs) - 1)]
+            known = np.where(rng.random((len(docs), 1)) < 0.5, 99, rng.integers(3, 9, (len(docs), 2)))  # letters at both ends
+            shown = np.concatenate((known.min(1, keepdims=True) == 99, known[:, :1] >= PREFIXES, known[:, 1:] >= ENDINGS), 1)
+            x = inputs[np.where(there, start[win] + np.arange(LENGTH)[:, None], len(inputs) - 1)] * shown.astype(np.float32)
             kept: dict = {}
             slope = 1 / (1 + np.exp(-window_logits(p, x, there, kept))) - label[docs]
             step += 1
