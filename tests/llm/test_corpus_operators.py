@@ -274,7 +274,7 @@ def test_toxicity_windows_hold_every_short_expression_whole():
     text = pa.array([" ".join(words(n)) for n in (500, 33, 17, 0)])
     (_, _, data, offsets), = toxicity.words.text_slices(text, 1 << 20)
     w, _ = toxicity.word_slots(data, offsets)
-    start, n, row = toxicity._windows(w)
+    start, n, row = toxicity._windows(w.first)
     for r in range(len(text)):
         for at in range(w.first[r], w.first[r + 1] - 16):
             assert ((row == r) & (start <= at) & (at + 17 <= start + n)).any()

@@ -40,32 +40,33 @@ def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[words.Words, np.n
     """The words of the texts and, per word, its table slots: the whole word, then its beginnings and its endings in bytes."""
     w = words.split_words(data, offsets, words.ALPHANUMERIC, lower=True)
     values = words._BYTE_VALUES[words._LOWER[data]]
-    hashes = [w.hash] + [words.hash_ranges(values, w.start, np.minimum(w.end, w.start + n), words._BYTE_BASE) for n in PREFIXES]
-    hashes += [words.hash_ranges(values, np.maximum(w.start, w.end - n), w.end, words._SECOND_BASE) for n in ENDINGS]
-    return w, np.stack([(h & np.uint64(SLOTS - 1)).astype(np.int32) for h in hashes], 1)
-
-
-def _document_counts(w: words.Words, slots: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """In how many of the chosen texts each slot occurs, for each kind of input."""
-    out = np.zeros((slots.shape[1], SLOTS), np.float32)
-    inside = chosen[w.row]
-    for kind in range(slots.shape[1]):
-        pairs = np.unique(w.row[inside] * SLOTS + slots[inside, kind])
-        out[kind] = np.bincount(pairs % SLOTS, minlength=SLOTS)
-    return out
+    slots = np.empty((len(w), 1 + len(PREFIXES) + len(ENDINGS)), np.int32)
+    slots[:, 0] = w.hash & np.uint64(SLOTS - 1)
+    for kind, n in enumerate(PREFIXES, 1):
+        slots[:, kind] = words.hash_ranges(values, w.start, np.minimum(w.end, w.start + n), words._BYTE_BASE) & np.uint64(SLOTS - 1)
+    for kind, n in enumerate(ENDINGS, 1 + len(PREFIXES)):
+        slots[:, kind] = words.hash_ranges(values, np.maximum(w.start, w.end - n), w.end, words._SECOND_BASE) & np.uint64(SLOTS - 1)
+    return w, slots
+
+
+def _document_counts(row: np.ndarray, slots: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """In how many of the chosen texts each slot occurs, for one kind of input."""
+    inside = chosen[row]
+    pairs = np.unique(row[inside] * SLOTS + slots[inside])
+    return np.bincount(pairs % SLOTS, minlength=SLOTS).astype(np.float32)
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, rate: float) -> np.ndarray:
     return (np.log((toxic + rate) / (clean + 1 - rate)) - np.log(rate / (1 - rate))).astype(np.float32)
 
 
-def _windows(w: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, number of words and text of every window; a text without words has one empty window."""
-    n = np.diff(w.first)
+    n = np.diff(first)
     count = np.maximum(1, -(-(n - LENGTH) // STEP) + 1)
     row = np.repeat(np.arange(len(n)), count)
     begin = (np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)) * STEP
-    return w.first[row] + begin, np.minimum(LENGTH, n[row] - begin), row
+    return first[row] + begin, np.minimum(LENGTH, n[row] - begin), row
 
 
 def _start(inputs: int, seed: int = 7) -> Parameters:
@@ -165,20 +166,29 @@ def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
     endings of their words, as if letters were changed, so the network doesn't rely
     on whole words.  Without labels of both kinds every score is low.
     """
-    parts = [(word_slots(data, offsets)) for _, _, data, offsets in words.text_slices(sample["text"], 1 << 40)]
     label = sample["label"].to_numpy().astype(np.float32)
     kinds = 1 + len(PREFIXES) + len(ENDINGS)
-    if not parts or label.min() == label.max():
+    if not len(label) or label.min() == label.max():
         return np.zeros((kinds, SLOTS), np.float32), _start(kinds)
-    (w, slots), rate = parts[0], float(label.mean())
+    counts, parts = [], []
+    for _, _, data, offsets in words.text_slices(sample["text"]):
+        w, own = word_slots(data, offsets)
+        counts.append(np.diff(w.first))
+        parts.append(own)
+    slots, first, rate = np.concatenate(parts), np.append(0, np.cumsum(np.concatenate(counts))), float(label.mean())
+    text = np.repeat(np.arange(len(label)), np.diff(first))
+    del parts
     fold = np.arange(len(label)) % FOLDS
-    counts = [[_document_counts(w, slots, (fold == f) & (label == y)) for f in range(FOLDS)] for y in (0, 1)]
-    clean, toxic = (sum(c) for c in counts)
-    inputs = np.zeros((len(slots) + 1, kinds), np.float32)
-    for f in range(FOLDS):
-        mine = np.flatnonzero(fold[w.row] == f)
-        inputs[mine] = _inputs(_log_odds(toxic - counts[1][f], clean - counts[0][f], rate), slots[mine])[:-1]
-    start, n, row = _windows(w)
+    table, inputs = np.empty((kinds, SLOTS), np.float32), np.zeros((len(slots) + 1, kinds), np.float32)
+    for kind in range(kinds):
+        own = slots[:, kind]
+        counts = [[_document_counts(text, own, (fold == f) & (label == y)) for f in range(FOLDS)] for y in (0, 1)]
+        clean, toxic = (sum(c) for c in counts)
+        table[kind] = _log_odds(toxic, clean, rate)
+        for f in range(FOLDS):
+            mine = np.flatnonzero(fold[text] == f)
+            inputs[mine, kind] = _log_odds(toxic - counts[1][f], clean - counts[0][f], rate)[own[mine]]
+    start, n, row = _windows(first)
 
     p = _start(kinds)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in p.items()}
@@ -203,7 +213,7 @@ def train(sample: pa.Table, rounds: int = 6) -> tuple[np.ndarray, Parameters]:
                 m += 0.1 * (g - m)
                 v += 0.01 * (g * g - v)
                 p[k] = (p[k] - 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return _log_odds(toxic, clean, rate), p
+    return table, p
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, Parameters], text_col: str = "text") -> DataFrame:
@@ -222,7 +232,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, Parameters], text_col: str =
         for batch in batches:
             for a, b, data, offsets in words.text_slices(batch.column(names.index(text_col)), 1 << 20):
                 w, slots = word_slots(data, offsets)
-                start, n, row = _windows(w)
+                start, n, row = _windows(w.first)
                 worst = np.maximum.reduceat(_logits(p, _inputs(table, slots), start, n), np.searchsorted(row, np.arange(b - a)))
                 scores = 1 / (1 + np.exp(-worst.astype(np.float64)))
                 yield pa.record_batch([*(c.slice(a, b - a) for c in batch.columns), pa.array(scores)], names=[*names, "toxicity"])
