@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tickstream.llm.steps import limit_batches
+
 #: Contractions, then letters, digits or other signs with one space before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 200_000
@@ -75,6 +77,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     A null or empty text has no ids.  Repeated rows are each encoded; other
     columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     with open(rank_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
@@ -94,6 +97,7 @@ def decode(tokens: DataFrame, rank_path: str, ids_col: str = "token_ids") -> Dat
 
     Null ids give null bytes.  An existing ``decoded`` column is replaced.
     """
+    limit_batches(tokens.sparkSession)
     with open(rank_path, "rb") as f:
         ranks = tokens.sparkSession.sparkContext.broadcast(f.read())
     tokens = tokens.drop("decoded")

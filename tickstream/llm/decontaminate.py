@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickstream.llm import words
-from tickstream.llm.steps import write_step
+from tickstream.llm.steps import limit_batches, write_step
 from tickstream.session import work_dir
 
 WINDOW = 10
@@ -149,6 +149,7 @@ def find_matches(
     these three names are replaced.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     total = tests.agg(F.sum(F.octet_length(tests[test_text_col]))).first()[0] or 0
     blocks = total // test_bytes + 1
     kept = docs.drop("n_words", "n_hit", "matches")

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstream.llm.steps import limit_batches
 from tickstream.session import work_dir
 
 FAN_IN = 16
@@ -81,6 +82,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     if keep not in ("largest", "smallest"):
         raise ValueError("keep must be 'largest' or 'smallest'")
     spark = docs.sparkSession
+    limit_batches(spark)
     root = work_dir(spark, "exact_dedup")
     text = F.coalesce(docs[text_col], F.lit(""))
     docs.select(

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tickstream.llm import words
 from tickstream.llm.components import connected_components
 from tickstream.llm.exact_dedup import row_key
-from tickstream.llm.steps import write_step
+from tickstream.llm.steps import limit_batches, write_step
 from tickstream.session import work_dir
 
 WORDS = 5
@@ -216,6 +216,7 @@ def find_near_copies(docs: DataFrame, n_words: int = WORDS, percent: int = PERCE
     Repeated rows are copies of each other, and other columns are ignored.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     root = work_dir(spark, "jaccard_join")
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     counters = spark.sparkContext.broadcast(_frequencies(texts, n_words))

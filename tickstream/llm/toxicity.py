@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tickstream.llm import words
 from tickstream.llm.learning import labelled_sample
+from tickstream.llm.steps import limit_batches
 
 SAMPLE = 4_000
 LENGTH, STEP = 32, 16
@@ -223,6 +224,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, Parameters], text_col: str =
     by half, so any expression of up to 17 words is whole in one of them.  A null or
     empty text gets the score of an empty window.  A column of that name is replaced.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.drop("toxicity")
     sent = docs.sparkSession.sparkContext.broadcast(model)
     names = rows.columns
