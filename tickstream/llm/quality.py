@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm import words
-from tickstream.llm.learning import labelled_sample
+from tickstream.llm.learning import labelled_sample, learn
 
 SAMPLE = 2_000
 SLOTS = 1 << 16
@@ -118,6 +118,6 @@ def document_quality(spark: SparkSession, data_dir: str, most: int = SAMPLE) ->
     """
     docs, labels = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("documents", "labels"))
     rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2)
-    grader = train(labelled_sample(docs, labels, rating, F.col("quality").isNotNull(), most))
+    grader = learn(labelled_sample(docs, labels, rating, F.col("quality").isNotNull(), most), train)
     tail = F.coalesce(F.try_element_at("tails", F.lit(SELECT_FROM)), F.lit(0.0))
     return grade(docs.select("doc_id", "text"), grader).select("doc_id", "expected_grade", tail.alias("p_good"), (tail >= SELECT_AT).alias("selected"))

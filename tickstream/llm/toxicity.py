@@ -7,7 +7,7 @@ words forwards, another backwards; attention picks the words that matter and a
 logistic unit scores the window.  A text's score is that of its worst window, so
 one insult in a long text counts as much as in a short one.
 
-The network is trained here in numpy on a bounded sample of labelled texts.  The
+The network is trained in numpy, by one task, on a bounded sample of labelled texts.  The
 log-odds of a training text leave out its own part of the sample, otherwise the
 network would trust words that only that text has.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm import words
-from tickstream.llm.learning import labelled_sample
+from tickstream.llm.learning import labelled_sample, learn
 from tickstream.llm.steps import limit_batches
 
 SAMPLE = 4_000
@@ -249,7 +249,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> tuple[np.ndarray, Parameters]:
     """Trains on at most ``most`` labelled rows that are not held out."""
-    return train(labelled_sample(docs, labels, F.col("toxic"), ~held_out(), most))
+    return learn(labelled_sample(docs, labels, F.col("toxic"), ~held_out(), most), train)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
